@@ -337,3 +337,41 @@ def current_investor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.investor_profile_history(read_table(spark, data_dir, "investors"))
+
+
+# Risk scoring --------------------------------------------------------------------------
+
+SCORE_CUTOFF = dt.date(2025, 6, 1)
+SCORE_HORIZON_END = dt.date(2025, 12, 1)
+
+
+def churn_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains on investors not held out, scores every active investor at the cutoff, writes the scores.
+
+    The held-out area under the ROC curve is written next to the scores as a
+    one-row metrics table.
+    """
+    from lapsewise.operators import scoring
+    from lapsewise.session import checkpoint_root, scratch_path
+
+    checkpoint_root(spark)
+    data = scoring.risk_dataset(_panel(spark, data_dir), SCORE_CUTOFF, SCORE_HORIZON_END).checkpoint()
+    model = scoring.fit_risk_model(data, "boosted")
+    scored = scoring.score(model, data)
+    root = scratch_path(spark, "risk-scores")
+    scored.select("investor_id", "risk_score", "held_out").write.mode("overwrite").parquet(f"{root}/scores")
+    auc = scoring.held_out_auc(spark.read.parquet(f"{root}/scores").join(data.select("investor_id", "label"), "investor_id"))
+    spark.createDataFrame([(auc,)], "held_out_auc double").write.mode("overwrite").parquet(f"{root}/metrics")
+    return spark.read.parquet(f"{root}/scores")
+
+
+def churn_driver_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardized logistic weights of tenure, ticket size, category, tier and miss patterns on lapse risk."""
+    from lapsewise.operators import scoring
+
+    from lapsewise.session import checkpoint_root
+
+    checkpoint_root(spark)
+    data = scoring.risk_dataset(_panel(spark, data_dir), SCORE_CUTOFF, SCORE_HORIZON_END).checkpoint()
+    model = scoring.fit_risk_model(data, "logistic")
+    return scoring.driver_weights(model, data)
