@@ -22,23 +22,25 @@ def cohort_retention(panel: DataFrame) -> DataFrame:
     """Share of each start-month cohort that has a row at each tenure.
 
     Missed, lapse and post-lapse months all count as active; a tenure with no
-    rows is absent rather than 0%.  Distinct investors per (cohort, tenure) are
-    two aggregation levels, the first keyed by investor on the panel's own
-    partitioning.  The cohort sizes have one row per cohort month and are
-    broadcast into the join.  ``month_sequence`` numbers the cohort's tenures.
+    rows is absent rather than 0%.  One pass over the panel: distinct
+    (investor, cohort, tenure) rows are formed on the panel's investor
+    partitioning, each investor is marked once (at their smallest tenure), and
+    a single aggregation by (cohort, tenure) yields both the active investors
+    and the cohort's starters.  Cohort sizes are then a window over that small
+    (cohort, tenure) table.  ``month_sequence`` numbers the cohort's tenures.
     """
     rows = attach_cohort(panel.select(INVESTOR, MONTH, "tenure_months"))
     per_investor = rows.select(INVESTOR, "cohort_month", "tenure_months").distinct()
-    active = per_investor.groupBy("cohort_month", "tenure_months").agg(F.count(F.lit(1)).alias("active_investors"))
-    sizes = (
-        per_investor.select(INVESTOR, "cohort_month")
-        .distinct()
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("total_cohort_investors"))
+    first = F.col("tenure_months").eqNullSafe(F.min("tenure_months").over(Window.partitionBy(INVESTOR)))
+    active = (
+        per_investor.withColumn("_first", F.when(first, 1).otherwise(0))
+        .groupBy("cohort_month", "tenure_months")
+        .agg(F.count(F.lit(1)).alias("active_investors"), F.sum("_first").alias("_starters"))
     )
-    seq = Window.partitionBy("cohort_month").orderBy("tenure_months")
+    cohort = Window.partitionBy("cohort_month")
+    seq = cohort.orderBy("tenure_months")
     return (
-        active.join(F.broadcast(sizes), "cohort_month")
+        active.withColumn("total_cohort_investors", F.sum("_starters").over(cohort).cast("bigint"))
         .withColumn("retention_pct", pct(F.col("active_investors"), F.col("total_cohort_investors")))
         .withColumn("month_sequence", F.rank().over(seq).cast("int"))
         .select("cohort_month", "tenure_months", "active_investors", "total_cohort_investors", "retention_pct", "month_sequence")

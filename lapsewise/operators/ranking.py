@@ -28,10 +28,17 @@ def risk_rank_in_category(panel: DataFrame) -> DataFrame:
 
     A rank is one plus the number of investors of the category with more misses.
     It is computed on the histogram of (category, miss total), which has at most
-    one row per category and distinct miss total, and that table is broadcast
-    back to the investor rows.
+    one row per category and distinct miss total (a miss total never exceeds
+    the months in the window), and that table is broadcast back to the
+    investor rows.  A window per category would instead put a whole category,
+    possibly a third of all investors, into one task.
     """
-    summary = category_miss_summary(panel)
+    from lapsewise.session import checkpoint_root
+
+    checkpoint_root(panel.sparkSession)
+    # The summary (one row per investor and category) is checkpointed once, so
+    # the panel is scanned and shuffled once for both uses below.
+    summary = category_miss_summary(panel).checkpoint()
     hist = summary.groupBy("sebi_category", "total_missed").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("sebi_category").orderBy(F.desc("total_missed")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(
