@@ -17,8 +17,9 @@ MISSED = "Missed"
 BAND_LABELS = ("Low (<=1000)", "Mid (1001-3000)", "High (>3000)")
 BAND_EDGES = (1000, 3000)
 
-# Java regular expression for white space at either end, including U+00A0.
-_EDGE_WS = r"^[\s\u00A0]+|[\s\u00A0]+$"
+# White space trimmed from text: space, tab, line feed, vertical tab, form feed,
+# carriage return and the no-break space U+00A0.
+WHITE_SPACE = " \t\n\u000b\f\r\u00a0"
 
 
 def _col(c: str | Column) -> Column:
@@ -27,7 +28,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_ws(c: str | Column) -> Column:
     """Trims white space, including the no-break space U+00A0, from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_status(c: str | Column) -> Column:
@@ -42,7 +43,7 @@ def normalize_status(c: str | Column) -> Column:
 
 def normalize_tier(c: str | Column) -> Column:
     """Maps city-tier spellings such as ' tier-1 ' to 'Tier 1'..'Tier 3', else NULL."""
-    s = F.lower(trim_ws(F.regexp_replace(_col(c), "-", " ")))
+    s = F.lower(trim_ws(F.translate(_col(c), "-", " ")))
     return F.when(s.isin("tier 1", "tier 2", "tier 3"), F.concat(F.lit("Tier "), F.substring(s, 6, 1)))
 
 

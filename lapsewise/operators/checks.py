@@ -25,7 +25,7 @@ def panel_profile(feed: DataFrame) -> DataFrame:
     value); i5: a lapse flag whose date is NULL, has no row, or is followed by
     rows.  The feed is partitioned once by investor; the (investor, month) and
     investor aggregates reuse that partitioning and a one-row aggregate ends it.
-    Scheme and category counts are distinct counts over those small dimensions.
+    Scheme and category counts come from the distinct (scheme, category) pairs.
     """
     by_investor = feed.repartition(INVESTOR)
     per_month = by_investor.groupBy(INVESTOR, MONTH).agg(
@@ -78,13 +78,17 @@ def panel_profile(feed: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(i4, F.lit(False))).alias("i4_violations"),
         F.count_if(F.coalesce(i5, F.lit(False))).alias("i5_violations"),
     )
-    schemes = feed.agg(F.count_distinct("scheme_code")).scalar()
-    categories = feed.agg(F.count_distinct("sebi_category")).scalar()
-    return counts.select(
+    # Distinct (scheme, category) pairs first: a table the size of the product
+    # dimension, on which the two distinct counts are cheap.  The two one-row
+    # results are stacked and collapsed by one more aggregate, so neither a
+    # join nor a subquery is needed.
+    pairs = feed.select("scheme_code", "sebi_category").distinct()
+    dims = pairs.agg(F.count_distinct("scheme_code").alias("schemes"), F.count_distinct("sebi_category").alias("categories"))
+    order = [
         "total_rows",
         "investors",
-        schemes.alias("schemes"),
-        categories.alias("categories"),
+        "schemes",
+        "categories",
         "first_month",
         "last_month",
         "unknown_statuses",
@@ -93,7 +97,9 @@ def panel_profile(feed: DataFrame) -> DataFrame:
         "i3_violations",
         "i4_violations",
         "i5_violations",
-    )
+    ]
+    stacked = counts.unionByName(dims, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in order])
 
 
 def churn_reconciliation(panel: DataFrame, window_end: dt.date | None = None, k: int = 3) -> DataFrame:

@@ -42,8 +42,11 @@ def churn_by_city_tier(panel: DataFrame) -> DataFrame:
 
 
 def band_labels(spark: SparkSession) -> DataFrame:
-    """The three ticket-band labels with their display order."""
-    return spark.createDataFrame([(label, i) for i, label in enumerate(BAND_LABELS)], "sip_band string, band_order int")
+    """The three ticket-band labels with their display order, built on the JVM side."""
+    labels = F.array(*[F.lit(label) for label in BAND_LABELS])
+    return spark.range(len(BAND_LABELS)).select(
+        F.element_at(labels, (F.col("id") + 1).cast("int")).alias("sip_band"), F.col("id").cast("int").alias("band_order")
+    )
 
 
 def churn_by_ticket_band(panel: DataFrame) -> DataFrame:

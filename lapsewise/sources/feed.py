@@ -43,18 +43,20 @@ def clean_panel(feed: DataFrame) -> DataFrame:
     else, the registrar's lapse flag and rows after a lapse included, is kept.
 
     The selection is one window partitioned by investor and ordered by month and
-    latest arrival first, so the panel leaves this step hash-partitioned and
+    latest arrival first; the text cleaning runs after it, on the shuffled
+    rows, so it is spread over all tasks.  The panel leaves this step hash-partitioned and
     sorted by (investor_id, month_date): the per-investor windows and
     aggregates downstream reuse that exchange and sort instead of shuffling again.
     """
     w = Window.partitionBy("investor_id").orderBy(F.col("month_date").asc(), F.col("received_at").desc())
     prev_month = F.lag("month_date").over(w)
-    return (
-        feed.select(*normalized_feed_columns(feed))
+    latest = (
+        feed.select(*FEED_COLUMNS)
         .withColumn("_prev_month", prev_month)
         .filter(F.col("_prev_month").isNull() | (F.col("_prev_month") != F.col("month_date")))
         .drop("_prev_month")
     )
+    return latest.select(*normalized_feed_columns(latest))
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from lapsewise.plans import analyses
+from lapsewise.plans import analyses, primitives
 from lapsewise.plans.analyses_sql import ANALYSES_SQL
+from lapsewise.plans.primitives_sql import JOB_NAMES, PRIMITIVES_SQL
 from tests.compare_rows import rows_match
 
 TABLES = ("sip_payments", "schemes", "investors", "payment_events", "panel_csv_rows")
@@ -44,3 +45,11 @@ def test_matches_sql_odd(spark, odd, duck_odd, name):
     want = duck_odd.execute(ANALYSES_SQL[name]).fetchall()
     ok, msg = rows_match(got, want)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", sorted(PRIMITIVES_SQL))
+def test_building_blocks_match_sql(spark, sf001, duck_sf, name):
+    got = getattr(primitives, JOB_NAMES.get(name, name))(spark, sf001).collect()
+    want = duck_sf.execute(PRIMITIVES_SQL[name]).fetchall()
+    ok, msg = rows_match(got, want)
+    assert ok, msg
