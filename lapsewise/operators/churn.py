@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.exprs import BAND_LABELS, PAID, pct, ticket_band
+from lapsewise.functions.exprs import BAND_LABELS, PAID, pct, round_ratio, ticket_band
+from lapsewise.operators import lapses
 from lapsewise.operators.common import INVESTOR, MONTH, investor_flag
 
 
@@ -252,3 +253,69 @@ def churn_by_segment_rollup(panel: DataFrame) -> DataFrame:
         .agg(level.cast("int").alias("grouping_level"), F.sum("n").alias("investors"), F.sum("c").alias("churned_investors"))
         .withColumn("churn_rate_pct", pct(F.col("churned_investors"), F.col("investors")))
     )
+
+
+def monthly_collection_efficiency(panel: DataFrame) -> DataFrame:
+    """Per month, the instalment amount collected against the amount due.
+
+    Only 'Paid' and 'Missed' rows with an amount count as due.  The aggregate
+    combines map-side, so the shuffle carries one partial row per month and task.
+    """
+    due = panel.filter(F.col("payment_status").isin(PAID, "Missed") & F.col("sip_amount").isNotNull())
+    return (
+        due.groupBy(MONTH)
+        .agg(
+            F.sum("sip_amount").cast("bigint").alias("due_amount"),
+            F.coalesce(F.sum(F.when(F.col("payment_status") == PAID, F.col("sip_amount"))), F.lit(0))
+            .cast("bigint")
+            .alias("collected_amount"),
+        )
+        .withColumn("efficiency_pct", pct(F.col("collected_amount"), F.col("due_amount"), wide=True))
+    )
+
+
+def scheme_scorecard(panel: DataFrame, schemes: DataFrame) -> DataFrame:
+    """One line per scheme: investors, rule lapses, miss rate, tenure at lapse and collections.
+
+    The lapse rule runs once over the whole history (``truncate=False``); a row
+    belongs to the truncated history when it is not after the investor's lapse
+    month, which is exact because the panel holds one row per investor-month.
+    The first aggregation is keyed by (scheme, investor) and reuses the panel's
+    investor partitioning; the second is keyed by scheme and combines map-side,
+    so a scheme holding most investors never lands whole in one task.  The
+    master is a dimension joined to the per-scheme table; adaptive execution
+    broadcasts it when its measured size allows.
+    """
+    labelled = lapses.label_lapses(panel, truncate=False)
+    lapse_month = F.col("discontinuation_date")
+    kept = lapse_month.isNull() | (F.col(MONTH) <= lapse_month)
+    is_lapse_row = F.col(MONTH) == lapse_month
+    per = labelled.groupBy("scheme_code", INVESTOR).agg(
+        F.max(kept & (F.col("discontinued") == 1)).alias("_lapsed"),
+        F.count_if(F.col("payment_status") == PAID).alias("_paid"),
+        F.count_if(F.col("payment_status") == "Missed").alias("_missed"),
+        F.sum(F.when(F.col("payment_status") == PAID, F.col("sip_amount"))).alias("_collected"),
+        F.sum(F.when(is_lapse_row, F.col("tenure_months"))).alias("_lapse_tenure"),
+        F.count_if(is_lapse_row).alias("_lapse_rows"),
+    )
+    cards = per.groupBy("scheme_code").agg(
+        F.count(F.lit(1)).alias("investors"),
+        F.count_if(F.col("_lapsed")).alias("rule_lapsed"),
+        F.sum("_paid").alias("_paid"),
+        F.sum("_missed").alias("_missed"),
+        F.coalesce(F.sum("_collected"), F.lit(0)).cast("bigint").alias("collected_amount"),
+        F.sum("_lapse_tenure").alias("_lapse_tenure"),
+        F.sum("_lapse_rows").alias("_lapse_rows"),
+    )
+    master = schemes.select("scheme_code", F.col("scheme_name").alias("master_name"), "fund_house")
+    return cards.join(master, "scheme_code", "left").select(
+        "scheme_code",
+        "master_name",
+        "fund_house",
+        "investors",
+        "rule_lapsed",
+        pct(F.col("rule_lapsed"), F.col("investors")).alias("lapse_rate_pct"),
+        pct(F.col("_missed"), F.col("_paid") + F.col("_missed")).alias("miss_rate_pct"),
+        round_ratio(F.col("_lapse_tenure"), F.col("_lapse_rows")).alias("avg_lapse_tenure"),
+        "collected_amount",
+    )

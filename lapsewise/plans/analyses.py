@@ -160,6 +160,14 @@ def monthly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.monthly_volume_trend(_panel(spark, data_dir))
 
 
+def monthly_collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.monthly_collection_efficiency(_panel(spark, data_dir)).orderBy("month_date")
+
+
+def scheme_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.scheme_scorecard(_panel(spark, data_dir), read_table(spark, data_dir, "schemes")).orderBy("scheme_code")
+
+
 def investor_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.investor_detail(_panel(spark, data_dir))
 

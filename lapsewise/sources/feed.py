@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.exprs import normalize_status, normalize_tier, trim_ws
@@ -33,6 +33,23 @@ def normalized_feed_columns(feed: DataFrame) -> list[Column]:
     return [cleaned.get(c, F.col(c)).alias(c) for c in FEED_COLUMNS]
 
 
+def latest_deliveries(feed: DataFrame) -> DataFrame:
+    """For every (investor_id, month_date), the raw row with the latest ``received_at``.
+
+    This is an aggregate, not a window: each task first combines its own rows
+    of a key (partial aggregation), so identical re-deliveries and repeated
+    corrections collapse before the shuffle and a hot group of copies never
+    reaches one task whole.  Rows equal in investor, month and arrival stamp
+    are identical copies, so the struct maximum picks one unambiguously.
+    """
+    rest = [c for c in FEED_COLUMNS if c not in ("investor_id", "month_date", "received_at")]
+    winner = F.max(F.struct("received_at", *rest)).alias("_w")
+    picked = feed.groupBy("investor_id", "month_date").agg(winner)
+    return picked.select(
+        *[F.col(c) if c in ("investor_id", "month_date") else F.col(f"_w.{c}").alias(c) for c in FEED_COLUMNS]
+    )
+
+
 def clean_panel(feed: DataFrame) -> DataFrame:
     """Builds the clean panel from the raw feed.
 
@@ -42,20 +59,13 @@ def clean_panel(feed: DataFrame) -> DataFrame:
     and scheme names and occupations lose surrounding white space.  Everything
     else, the registrar's lapse flag and rows after a lapse included, is kept.
 
-    The selection is one window partitioned by investor and ordered by month and
-    latest arrival first; the text cleaning runs after it, on the shuffled
-    rows, so it is spread over all tasks.  The panel leaves this step hash-partitioned and
-    sorted by (investor_id, month_date): the per-investor windows and
-    aggregates downstream reuse that exchange and sort instead of shuffling again.
+    After the selection an investor has at most one row per month, so the
+    panel is then hash-partitioned by investor: every per-investor window and
+    aggregate downstream reuses that partitioning instead of shuffling again,
+    and no investor's group can outgrow the number of months.  The text
+    cleaning runs after the shuffle, spread over all tasks.
     """
-    w = Window.partitionBy("investor_id").orderBy(F.col("month_date").asc(), F.col("received_at").desc())
-    prev_month = F.lag("month_date").over(w)
-    latest = (
-        feed.select(*FEED_COLUMNS)
-        .withColumn("_prev_month", prev_month)
-        .filter(F.col("_prev_month").isNull() | (F.col("_prev_month") != F.col("month_date")))
-        .drop("_prev_month")
-    )
+    latest = latest_deliveries(feed).repartition("investor_id")
     return latest.select(*normalized_feed_columns(latest))
 
 
