@@ -39,15 +39,16 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     This is an aggregate, not a window: each task first combines its own rows
     of a key (partial aggregation), so identical re-deliveries and repeated
     corrections collapse before the shuffle and a hot group of copies never
-    reaches one task whole.  Rows equal in investor, month and arrival stamp
-    are identical copies, so the struct maximum picks one unambiguously.
+    reaches one task whole.  Every column is taken with its own ``max_by`` on
+    the arrival stamp, so a job that needs few columns reads and shuffles only
+    those.  Rows equal in investor, month and arrival stamp are identical
+    copies, so the columns picked this way always come from one delivery.
     """
-    rest = [c for c in FEED_COLUMNS if c not in ("investor_id", "month_date", "received_at")]
-    winner = F.max(F.struct("received_at", *rest)).alias("_w")
-    picked = feed.groupBy("investor_id", "month_date").agg(winner)
-    return picked.select(
-        *[F.col(c) if c in ("investor_id", "month_date") else F.col(f"_w.{c}").alias(c) for c in FEED_COLUMNS]
-    )
+    keys = ("investor_id", "month_date")
+    picked = {c: F.max_by(c, "received_at").alias(c) for c in FEED_COLUMNS if c not in keys}
+    picked["received_at"] = F.max("received_at").alias("received_at")
+    latest = feed.groupBy(*keys).agg(*[picked[c] for c in FEED_COLUMNS if c not in keys])
+    return latest.select(*FEED_COLUMNS)
 
 
 def clean_panel(feed: DataFrame) -> DataFrame:
