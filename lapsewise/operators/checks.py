@@ -363,3 +363,52 @@ def profile_vs_panel_mismatch(panel: DataFrame, history: DataFrame) -> DataFrame
         ~F.col("panel_city_tier").eqNullSafe(F.col("profile_city_tier"))
         | ~F.col("panel_occupation").eqNullSafe(F.col("profile_occupation"))
     )
+
+
+def scheme_switch_report(panel: DataFrame) -> DataFrame:
+    """Every month in which an investor's scheme code differs from the previous row's.
+
+    One-scheme-per-investor summaries count a switching investor under two
+    schemes; this lists the switches so their effect can be sized.  The lag
+    runs over the panel's investor partitioning, and ``switch_number`` counts
+    the investor's switches up to the row.
+    """
+    w = investor_window()
+    previous = F.lag("scheme_code").over(w)
+    switched = (
+        panel.select(INVESTOR, MONTH, "scheme_code", "sebi_category")
+        .withColumn("from_scheme_code", previous)
+        .withColumn("_switch", F.col("from_scheme_code").isNotNull() & (F.col("from_scheme_code") != F.col("scheme_code")))
+        .withColumn("switch_number", F.sum(F.col("_switch").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    return switched.filter("_switch").select(
+        INVESTOR,
+        MONTH,
+        "from_scheme_code",
+        F.col("scheme_code").alias("to_scheme_code"),
+        "sebi_category",
+        F.col("switch_number").cast("int").alias("switch_number"),
+    )
+
+
+def lapse_reactivation_report(panel: DataFrame) -> DataFrame:
+    """Investors flagged as lapsed by the registrar who still have rows, and payments, after the lapse month.
+
+    The lapse month is the earliest date on the investor's flagged rows.  The
+    rows after it are what the panel keeps beyond the lapse; an investor is
+    reported when at least one of them is 'Paid'.  The lapse month is an
+    unordered window over the investor partitioning, and the counts are one
+    aggregate keyed by investor on the same partitioning, so nothing shuffles.
+    """
+    lapse = F.min(F.when(F.col("discontinued") == 1, F.col("discontinuation_date"))).over(Window.partitionBy(INVESTOR))
+    after = panel.withColumn("lapse_month", lapse).filter(F.col(MONTH) > F.col("lapse_month"))
+    paid = F.col("payment_status") == PAID
+    per = after.groupBy(INVESTOR, "lapse_month").agg(
+        F.count(F.lit(1)).alias("rows_after_lapse"),
+        F.count_if(paid).alias("paid_after_lapse"),
+        F.count_if(F.col("payment_status") == MISSED).alias("missed_after_lapse"),
+        F.min(F.when(paid, F.col(MONTH))).alias("first_paid_after_lapse"),
+        F.max(MONTH).alias("last_month"),
+        F.coalesce(F.sum(F.when(paid, F.col("sip_amount"))), F.lit(0)).cast("bigint").alias("paid_amount_after_lapse"),
+    )
+    return per.filter(F.col("paid_after_lapse") > 0)

@@ -42,6 +42,11 @@ def churn_by_city_tier(panel: DataFrame) -> DataFrame:
     return churn_rate(panel, "city_tier")
 
 
+def churn_by_occupation(panel: DataFrame) -> DataFrame:
+    """Investor-level churn per occupation type, counting an investor once per occupation."""
+    return churn_rate(panel, "occupation_type").orderBy(F.desc_nulls_last("churn_rate_pct"), F.asc_nulls_last("occupation_type"))
+
+
 def band_labels(spark: SparkSession) -> DataFrame:
     """The three ticket-band labels with their display order, built on the JVM side."""
     labels = F.array(*[F.lit(label) for label in BAND_LABELS])

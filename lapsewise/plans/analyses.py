@@ -168,6 +168,18 @@ def scheme_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.scheme_scorecard(_panel(spark, data_dir), read_table(spark, data_dir, "schemes")).orderBy("scheme_code")
 
 
+def churn_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_by_occupation(_panel(spark, data_dir))
+
+
+def scheme_switch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.scheme_switch_report(_panel(spark, data_dir)).orderBy("investor_id", "month_date")
+
+
+def lapse_reactivation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.lapse_reactivation_report(_panel(spark, data_dir)).orderBy(F.desc("paid_after_lapse"), "investor_id")
+
+
 def investor_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.investor_detail(_panel(spark, data_dir))
 
