@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.exprs import MISSED, PAID, normalize_status, ticket_band
+from lapsewise.functions.exprs import MISSED, PAID, normalize_status, pct, ticket_band
 from lapsewise.operators.common import INVESTOR, MONTH, investor_window, with_miss_runs
 from lapsewise.operators.streaks import CONFIRMED_START, label_misses
 from lapsewise.schema import FEED_COLUMNS
@@ -300,6 +300,31 @@ def event_statuses(events: DataFrame) -> DataFrame:
     )
 
 
+def event_failure_reasons(events: DataFrame) -> DataFrame:
+    """Missed debits per due month and failure reason, with their share of the month's missed debits.
+
+    A resent event id counts once, as first received.  The debits are summed
+    per (month, reason, investor) and then per (month, reason); both levels
+    combine map-side, so a reason or investor holding most events never lands
+    whole in one task.  The share is a window over the (month, reason) table,
+    whose size is months times reasons.  A NULL reason is its own row.
+    """
+    unique = events.groupBy("event_id").agg(
+        F.min_by(F.struct("investor_id", "due_month", "payment_status", "failure_reason", "amount"), "ingest_time").alias("e")
+    )
+    missed = unique.filter(F.col("e.payment_status") == MISSED).select("e.*")
+    per = missed.groupBy("due_month", "failure_reason", INVESTOR).agg(
+        F.count(F.lit(1)).alias("_debits"), F.sum("amount").alias("_amount")
+    )
+    reasons = per.groupBy("due_month", "failure_reason").agg(
+        F.sum("_debits").alias("missed_debits"),
+        F.count(F.lit(1)).alias("investors"),
+        F.coalesce(F.sum("_amount"), F.lit(0)).cast("bigint").alias("missed_amount"),
+    )
+    month_total = F.sum("missed_debits").over(Window.partitionBy("due_month"))
+    return reasons.withColumn("pct_of_month_misses", pct(F.col("missed_debits"), month_total))
+
+
 def event_panel_reconciliation(events: DataFrame, panel: DataFrame) -> DataFrame:
     """Instalments where the debit stream and the panel disagree, or one lacks the other.
 

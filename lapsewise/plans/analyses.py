@@ -180,6 +180,11 @@ def lapse_reactivation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.lapse_reactivation_report(_panel(spark, data_dir)).orderBy(F.desc("paid_after_lapse"), "investor_id")
 
 
+def event_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = read_table(spark, data_dir, "payment_events")
+    return checks.event_failure_reasons(events).orderBy("due_month", F.desc("missed_debits"), F.asc_nulls_last("failure_reason"))
+
+
 def investor_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.investor_detail(_panel(spark, data_dir))
 

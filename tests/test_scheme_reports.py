@@ -1,4 +1,4 @@
-"""Scheme scorecard, collection efficiency, scheme switches and post-lapse payments, worked out by hand.
+"""Scheme scorecard, collection efficiency, scheme switches, post-lapse payments and debit failures, worked out by hand.
 
 All investors, schemes and payments here are made up for the tests.
 """
@@ -123,3 +123,28 @@ def test_churn_by_occupation(spark):
     panel = clean_panel(feed.withColumn("occupation_type", mapping[F.col("investor_id")]))
     got = [tuple(r) for r in churn.churn_by_occupation(panel).collect()]
     assert got == [("Salaried", 2, 1, 50.0), (None, 1, 0, 0.0)]
+
+
+def test_event_failure_reasons(spark):
+    def ts(day, hour=0):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    events = spark.createDataFrame(
+        [
+            (1, "A", "S1", d(1), "Missed", 1000, "INSUFFICIENT_FUNDS", ts(5), ts(5, 1)),
+            (1, "A", "S1", d(1), "Missed", 1000, "INSUFFICIENT_FUNDS", ts(5), ts(6)),
+            (2, "A", "S1", d(1), "Missed", 1000, "INSUFFICIENT_FUNDS", ts(8), ts(8, 1)),
+            (3, "B", "S1", d(1), "Missed", 500, None, ts(5), ts(5, 2)),
+            (4, "C", "S1", d(1), "Paid", 700, None, ts(5), ts(5, 3)),
+            (5, "C", "S1", d(2), "Missed", 700, "ACCOUNT_CLOSED", ts(5), ts(5, 4)),
+        ],
+        "event_id bigint, investor_id string, scheme_code string, due_month date, payment_status string, amount int, "
+        "failure_reason string, event_time timestamp, ingest_time timestamp",
+    )
+    got = {(r.due_month, r.failure_reason): tuple(r)[2:] for r in checks.event_failure_reasons(events).collect()}
+    # Event 1 is resent and counts once; A's retry, event 2, is a second debit.
+    assert got == {
+        (d(1), "INSUFFICIENT_FUNDS"): (2, 1, 2000, 66.67),
+        (d(1), None): (1, 1, 500, 33.33),
+        (d(2), "ACCOUNT_CLOSED"): (1, 1, 700, 100.0),
+    }
