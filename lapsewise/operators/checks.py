@@ -328,11 +328,11 @@ def event_failure_reasons(events: DataFrame) -> DataFrame:
 def event_panel_reconciliation(events: DataFrame, panel: DataFrame) -> DataFrame:
     """Instalments where the debit stream and the panel disagree, or one lacks the other.
 
-    The panel is cut to the events' due-month range by two scalar subqueries;
+    The events' due-month range is one aggregate whose two values come back to
+    the driver, so the panel filter is a literal range that reaches the scan;
     both sides are then full-outer joined on (investor, month).
     """
-    lo = events.agg(F.min("due_month")).scalar()
-    hi = events.agg(F.max("due_month")).scalar()
+    lo, hi = events.agg(F.min("due_month"), F.max("due_month")).first()
     side = panel.filter((F.col(MONTH) >= lo) & (F.col(MONTH) <= hi)).select(
         INVESTOR, MONTH, F.col("payment_status").alias("panel_status"), F.lit(True).alias("_in_panel")
     )
