@@ -60,13 +60,33 @@ def load_panel_table(
     expected = staged.count()
     staged.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
-    loaded = spark.table(name)
+    loaded = scan_panel_table(spark, name)
     got = loaded.count()
     if got != expected:
         raise RuntimeError(f"{name} holds {got} rows after the load, expected {expected}")
     return loaded
 
 
+def scan_panel_table(
+    spark: SparkSession,
+    name: str = "lapsewise.sip_transactions",
+    columns: tuple[str, ...] = FEED_COLUMNS,
+    first_month=None,
+    last_month=None,
+) -> DataFrame:
+    """Scans the panel table, keeping ``columns`` and, when given, the months in [first, last].
+
+    The projection and the month range are plain expressions on the table, so
+    they reach the Parquet scan as the read schema and pushed filters.
+    """
+    scan = spark.table(name)
+    if first_month is not None:
+        scan = scan.filter(F.col("month_date") >= F.lit(first_month))
+    if last_month is not None:
+        scan = scan.filter(F.col("month_date") <= F.lit(last_month))
+    return scan.select(*columns)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

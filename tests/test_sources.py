@@ -130,6 +130,20 @@ def test_load_panel_table_round_trip(spark, odd):
     assert ok, msg
 
 
+def test_scan_panel_table_prunes_and_filters(spark, odd):
+    panel = load_panel(spark, odd)
+    name = "lapsewise_test.panel_scan"
+    tables.load_panel_table(panel, table="panel_scan", database="lapsewise_test", location=scratch_path(spark, "wh"))
+    lo, hi = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
+    scan = tables.scan_panel_table(spark, name, ("investor_id", "month_date", "payment_status"), lo, hi)
+    want = panel.filter(F.col("month_date").between(lo, hi)).select("investor_id", "month_date", "payment_status")
+    ok, msg = rows_match(scan.collect(), want.collect())
+    assert ok, msg
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "month_date" in plan.split("PushedFilters")[1].split("]")[0]
+    assert "ReadSchema: struct<investor_id:string,month_date:date,payment_status:string>" in plan
+
+
 def test_upsert_any_cut_repeat_and_restart(spark, odd):
     feed = read_feed(spark, odd)
     want = load_panel(spark, odd).collect()
