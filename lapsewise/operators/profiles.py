@@ -21,10 +21,8 @@ PROFILE_COLUMNS = (
 VERSION_ATTRIBUTES = ("registered_on", "birth_year", "city_tier", "occupation_type", "kyc_status", "email")
 
 
-def _latest_first(partition: tuple[str, ...]) -> Window:
-    """Latest update first; among rows of the same instant, the smallest values in column order, NULLs first."""
-    ties = [F.col(c).asc_nulls_first() for c in PROFILE_COLUMNS if c not in ("investor_id", "updated_at")]
-    return Window.partitionBy(*partition).orderBy(F.col("updated_at").desc(), *ties)
+# The tie order among versions of one instant: these columns ascending, NULLs first.
+TIE_COLUMNS = tuple(c for c in PROFILE_COLUMNS if c not in ("investor_id", "updated_at"))
 
 
 def resolve_versions(log: DataFrame) -> DataFrame:
@@ -32,22 +30,29 @@ def resolve_versions(log: DataFrame) -> DataFrame:
 
     The tie rule is a total order on the raw values, so the choice does not
     depend on how the log was split into batches or in which order they came.
-    Each window partition is one investor's versions at one instant.
+    It is the minimum of the row as a struct (fields compared in order, NULL
+    lowest), an aggregate that combines map-side: a hot group of copies of one
+    instant collapses before the shuffle instead of landing in one task.
     """
-    ranked = log.withColumn("_rank", F.row_number().over(_latest_first(("investor_id", "updated_at"))))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank").withColumn("city_tier", normalize_tier("city_tier"))
+    picked = log.groupBy("investor_id", "updated_at").agg(F.min(F.struct(*TIE_COLUMNS)).alias("_v"))
+    values = {c: F.col(f"_v.{c}") for c in TIE_COLUMNS}
+    values["city_tier"] = normalize_tier(values["city_tier"])
+    return picked.select(*[values.get(c, F.col(c)).alias(c) for c in PROFILE_COLUMNS])
 
 
 def current_investor_profile(log: DataFrame) -> DataFrame:
     """Each investor's latest profile version, the tier normalized.
 
-    Merging a table built this way with any further batch of the log, repeated
-    batches included, gives the same table as building it from the whole log.
+    The versions of each instant are resolved first, so the latest instant
+    holds one row, taken with ``max_by``; both steps are aggregates with
+    map-side combine, so an investor with a long log never lands whole in one
+    task.  Merging a table built this way with any further batch of the log,
+    repeated batches included, gives the same table as building it from the
+    whole log.
     """
-    ranked = log.withColumn("_rank", F.row_number().over(_latest_first(("investor_id",))))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank").withColumn("city_tier", normalize_tier("city_tier")).select(
-        *PROFILE_COLUMNS
-    )
+    rest = [c for c in PROFILE_COLUMNS if c != "investor_id"]
+    latest = resolve_versions(log).groupBy("investor_id").agg(F.max_by(F.struct(*rest), "updated_at").alias("_p"))
+    return latest.select("investor_id", *[F.col(f"_p.{c}").alias(c) for c in rest])
 
 
 def investor_profile_history(log: DataFrame) -> DataFrame:
