@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,7 +190,15 @@ def upsert_feed(feed: DataFrame, path: str, unit: str = "quarter") -> DataFrame:
     return read_partitioned(spark, path, FEED_SCHEMA, FEED_COLUMNS)
 
 
-def latest_by_key(rows: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Keeps the first row per key under ``order`` (a window within each key)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+def latest_by_key(rows: DataFrame, keys: list[str], by: str, descending: bool = True) -> DataFrame:
+    """Keeps one row per key: the one with the largest ``by`` (or the smallest, with ``descending=False``).
+
+    An aggregate rather than a window, so rows of a key combine map-side and a
+    hot key never lands whole in one task.  NULLs in ``by`` sort as in an
+    ordered window: last when descending, first when ascending.
+    """
+    rest = [c for c in rows.columns if c not in keys]
+    ordering = F.struct(F.col(by).isNotNull(), F.col(by))
+    pick = F.max_by if descending else F.min_by
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*rest), ordering).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in rows.columns])

@@ -46,7 +46,7 @@ def merge_unique_events(batch: DataFrame, table: str) -> None:
 
 
 def _earliest_ingest(rows: DataFrame) -> DataFrame:
-    return latest_by_key(rows, ["event_id"], [F.col("ingest_time").asc()])
+    return latest_by_key(rows, ["event_id"], "ingest_time", descending=False)
 
 
 def dedup_events(events: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> None:
@@ -96,7 +96,7 @@ def merge_counts(batch: DataFrame, epoch: int, table: str) -> None:
 
 
 def _newest_epoch(rows: DataFrame) -> DataFrame:
-    return latest_by_key(rows, ["due_month", "scheme_code"], [F.col("epoch").desc()])
+    return latest_by_key(rows, ["due_month", "scheme_code"], "epoch")
 
 
 def monthly_status_counts(events: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> None:

@@ -121,7 +121,7 @@ def _prefer_lapsed(rows: DataFrame) -> DataFrame:
     """Among a stored row and its update, keeps the one carrying the lapse flag."""
     from lapsewise.sources.tables import latest_by_key
 
-    return latest_by_key(rows, ["investor_id", "month_date"], [F.col("discontinued").desc()])
+    return latest_by_key(rows, ["investor_id", "month_date"], "discontinued")
 
 
 def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
