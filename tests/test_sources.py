@@ -182,3 +182,16 @@ def test_export_manifest_counts(spark, sf001):
     tables_out = {"preview": panel.limit(3), "kpis": panel.agg(F.count("*").alias("n")), "series": panel.groupBy("sebi_category").agg(F.collect_list("month_date").alias("m"))}
     manifest = {r.table_name: r.rows for r in export.export_tables(spark, tables_out, scratch_path(spark, "export"), "csv").collect()}
     assert manifest == {"preview": 3, "kpis": 1, "series": 10}
+
+
+def test_latest_by_key_orders_nulls_like_a_window(spark):
+    rows = spark.createDataFrame(
+        [("a", 1, "x"), ("a", None, "y"), ("a", 3, "z"), ("b", None, "p"), ("c", 2, "q"), ("c", None, "r")],
+        "k string, v int, payload string",
+    )
+    latest = {r.k: (r.v, r.payload) for r in tables.latest_by_key(rows, ["k"], "v").collect()}
+    earliest = {r.k: (r.v, r.payload) for r in tables.latest_by_key(rows, ["k"], "v", descending=False).collect()}
+    # Descending puts NULLs last, ascending puts them first; a key with only NULLs keeps its row.
+    assert latest == {"a": (3, "z"), "b": (None, "p"), "c": (2, "q")}
+    assert earliest == {"a": (None, "y"), "b": (None, "p"), "c": (None, "r")}
+    assert tables.latest_by_key(rows, ["k"], "v").columns == ["k", "v", "payload"]
