@@ -157,11 +157,11 @@ def segment_totals_check(panel: DataFrame) -> DataFrame:
 def duplicate_month_report(feed: DataFrame) -> DataFrame:
     """Investor-months delivered more than once: copies told apart from conflicting corrections.
 
-    The feed is partitioned once by investor, so counting identical rows and
-    then the rows per (investor, month) run on the same partitions.
+    Identical rows are counted first, an aggregate that combines map-side, so
+    a hot group of copies collapses before any shuffle; the distinct rows are
+    then combined per (investor, month), again map-side before their shuffle.
     """
-    by_investor = feed.repartition(INVESTOR)
-    copies = by_investor.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     status_key = F.coalesce(normalize_status("payment_status"), F.lit(""))
     return (
         copies.groupBy(INVESTOR, MONTH)
