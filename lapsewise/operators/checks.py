@@ -23,12 +23,13 @@ def panel_profile(feed: DataFrame) -> DataFrame:
     i1: two or more rows for one month; i2: months with gaps; i3: more than one
     scheme, category or amount; i4: more than one lapse flag value (NULL is a
     value); i5: a lapse flag whose date is NULL, has no row, or is followed by
-    rows.  The feed is partitioned once by investor; the (investor, month) and
-    investor aggregates reuse that partitioning and a one-row aggregate ends it.
-    Scheme and category counts come from the distinct (scheme, category) pairs.
+    rows.  The (investor, month) and investor aggregates both combine map-side
+    before their shuffles, so copies of a hot key collapse first; the sets they
+    collect are bounded by months and lapse dates, and a one-row aggregate
+    ends it.  Scheme and category counts come from the distinct (scheme,
+    category) pairs.
     """
-    by_investor = feed.repartition(INVESTOR)
-    per_month = by_investor.groupBy(INVESTOR, MONTH).agg(
+    per_month = feed.groupBy(INVESTOR, MONTH).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(~F.coalesce(F.col("payment_status").isin(PAID, MISSED), F.lit(False))).alias("unknown"),
         F.min("scheme_code").alias("min_code"),
