@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.exprs import normalize_tier
+from lapsewise.operators.ranking import global_positions
 
 PROFILE_COLUMNS = (
     "investor_id",
@@ -62,16 +63,36 @@ def investor_profile_history(log: DataFrame) -> DataFrame:
     not kept; each kept version is valid from its update until the next kept
     version's, and the last one is current.  Comparing with the immediately
     previous version is enough, since equality carries along a run of repeats.
+
+    The previous and next versions are found without a window per investor:
+    every version gets its global position under (investor, update instant)
+    from range partitioning, and the neighbour is an equi-join on the position
+    plus or minus one.  An investor with a very long log is spread over many
+    partitions like any other range of keys.
     """
-    resolved = resolve_versions(log)
-    w = Window.partitionBy("investor_id").orderBy("updated_at")
-    same = None
+    order = [F.col("investor_id").asc(), F.col("updated_at").asc()]
+    positioned = global_positions(resolve_versions(log), order)
+    previous = positioned.select(
+        (F.col("_position") + F.lit(1)).alias("_position"),
+        F.col("investor_id").alias("_prev_investor"),
+        *[F.col(c).alias(f"_prev_{c}") for c in VERSION_ATTRIBUTES],
+    )
+    same = F.col("_prev_investor") == F.col("investor_id")
     for c in VERSION_ATTRIBUTES:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = eq if same is None else same & eq
-    kept = resolved.withColumn("_repeat", F.coalesce(same, F.lit(False))).filter(~F.col("_repeat"))
-    valid_to = F.lead("updated_at").over(w)
-    return kept.select(
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    kept = (
+        positioned.join(previous, "_position", "left")
+        .filter(~F.coalesce(same, F.lit(False)))
+        .select("investor_id", "updated_at", *VERSION_ATTRIBUTES)
+    )
+    kept_positioned = global_positions(kept, order)
+    following = kept_positioned.select(
+        (F.col("_position") - F.lit(1)).alias("_position"),
+        F.col("investor_id").alias("_next_investor"),
+        F.col("updated_at").alias("_next_at"),
+    )
+    valid_to = F.when(F.col("_next_investor") == F.col("investor_id"), F.col("_next_at"))
+    return kept_positioned.join(following, "_position", "left").select(
         "investor_id",
         F.col("updated_at").alias("valid_from"),
         valid_to.alias("valid_to"),

@@ -195,3 +195,32 @@ def test_latest_by_key_orders_nulls_like_a_window(spark):
     assert latest == {"a": (3, "z"), "b": (None, "p"), "c": (2, "q")}
     assert earliest == {"a": (None, "y"), "b": (None, "p"), "c": (None, "r")}
     assert tables.latest_by_key(rows, ["k"], "v").columns == ["k", "v", "payload"]
+
+
+def test_profile_history_of_a_hot_investor_matches_brute_force(spark):
+    from lapsewise.operators.profiles import VERSION_ATTRIBUTES, investor_profile_history
+
+    # A made-up profile log: investor H changes tier every third update and repeats itself in between.
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    log = []
+    for i in range(60):
+        tier = f"Tier {1 + (i // 3) % 3}"
+        log.append(("H", dt.date(2020, 1, 1), 1990, tier, "Salaried", "OK", None, start + dt.timedelta(days=i)))
+    log.append(("H", dt.date(2020, 1, 1), 1990, "Tier 1", "Salaried", "OK", None, start))
+    log += [("L", dt.date(2021, 1, 1), 1985, "Tier 2", None, "OK", "l@x", start + dt.timedelta(days=d)) for d in (0, 5)]
+    schema = (
+        "investor_id string, registered_on date, birth_year int, city_tier string, occupation_type string, "
+        "kyc_status string, email string, updated_at timestamp"
+    )
+    got = [tuple(r) for r in investor_profile_history(spark.createDataFrame(log, schema)).orderBy("investor_id", "valid_from").collect()]
+
+    want = []
+    for inv in ("H", "L"):
+        rows = sorted({r for r in log if r[0] == inv}, key=lambda r: r[-1])
+        kept = [r for k, r in enumerate(rows) if k == 0 or r[1:7] != rows[k - 1][1:7]]
+        for k, r in enumerate(kept):
+            to = kept[k + 1][-1].replace(tzinfo=None) if k + 1 < len(kept) else None
+            want.append((inv, r[-1].replace(tzinfo=None), to, to is None, *r[1:7]))
+    assert len(VERSION_ATTRIBUTES) == 6
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    assert [g[4:] for g in got] == [w[4:] for w in want]
