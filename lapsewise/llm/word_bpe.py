@@ -20,9 +20,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.word_tables import WordTable
+from lapsewise.llm.word_tables import ChunkTable, ragged_take
 
-_TABLES: dict[int, WordTable] = {}
+_TABLES: dict[int, ChunkTable] = {}
 
 
 def byte_letters() -> list[str]:
@@ -62,6 +62,8 @@ class PairIndexEncoder:
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each word and all ids in order."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
         sizes = np.fromiter(map(len, raw), np.int64, len(raw))
         text = np.frombuffer(b"".join(raw), np.uint8)
@@ -135,12 +137,46 @@ def lower_words(text: str) -> list[str]:
     return _WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
-def _table(spec: str) -> WordTable:
-    """The worker's word table for a vocabulary, kept from task to task."""
+class ChunkEncoder:
+    """Encodes chunks: special strings in them stand for themselves, the rest is split into words."""
+
+    def __init__(self, spec: str):
+        self.pairs = PairIndexEncoder(spec)
+        self.special = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
+        self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+
+    def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each chunk and all ids in order."""
+        words: dict[str, int] = {}
+        listed, counts = [], np.zeros(len(chunks), np.int64)
+        for i, chunk in enumerate(chunks):
+            own = self._words(chunk)
+            counts[i] = len(own)
+            listed += [w if isinstance(w, int) else words.setdefault(w, len(words)) for w in own]
+        sizes, ids = self.pairs(list(words))
+        # Special ids stand behind those of the words; in the list they are numbered downwards from -1.
+        special = np.array(list(self.special.values()), np.int64)
+        sizes, ids = np.concatenate([sizes, np.ones(len(special), np.int64)]), np.concatenate([ids, special[::-1]])
+        at = np.array(listed, np.int64)
+        total = np.concatenate([[0], np.cumsum(sizes[at])])
+        ends = np.cumsum(counts)
+        return total[ends] - total[ends - counts], ragged_take((np.cumsum(sizes) - sizes)[at], sizes[at], ids)
+
+    def _words(self, chunk: str) -> list[str | int]:
+        if not self.special or not self.parts.search(chunk):
+            return lower_words(chunk)
+        names = list(self.special)
+        out: list[str | int] = []
+        for i, part in enumerate(self.parts.split(chunk)):
+            out += [-1 - names.index(part)] if i % 2 else lower_words(part)
+        return out
+
+
+def _table(spec: str) -> ChunkTable:
+    """The worker's table for a vocabulary, kept from task to task."""
     key = hash(spec)
     if key not in _TABLES:
-        special = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
-        _TABLES[key] = WordTable(lower_words, PairIndexEncoder(spec), special)
+        _TABLES[key] = ChunkTable(ChunkEncoder(spec))
     return _TABLES[key]
 
 
@@ -157,7 +193,7 @@ def encode(text: Column, spec: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(spec)
         for batch in batches:
-            counts, values = table.encode_texts(batch.to_pylist())
+            counts, values = table.encode_texts(batch)
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
 

@@ -1,20 +1,20 @@
-"""Encodes texts through a table of their distinct words.
+"""Encodes texts through a table of their distinct chunks, the pieces between blanks.
 
-Subword tokenizers treat each word alone, so a word needs encoding once.  A table
-keeps the ids of the words seen so far as flat arrays; texts become arrays of
-word numbers, and their ids are gathered from the table with numpy.
+Subword tokenizers never join letters across a blank, so a chunk needs encoding
+once.  Arrow splits the texts and numbers their distinct chunks; a table keeps the
+ids of the chunks seen so far as flat arrays, and numpy gathers each text's ids.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Words that a table holds before it starts anew; about 150 bytes each.
-MAX_WORDS = 1_000_000
+#: Chunks that a table holds before it starts anew; about 150 bytes each.
+MAX_CHUNKS = 1_500_000
 
 
 def ragged_take(starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -22,70 +22,54 @@ def ragged_take(starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np
     ends = np.cumsum(sizes, dtype=np.int64)
     if not len(ends):
         return values[:0]
-    at = np.arange(ends[-1], dtype=np.int64)
-    return values[at + np.repeat(starts - (ends - sizes), sizes)]
+    at = np.repeat(starts - (ends - sizes), sizes)
+    at += np.arange(ends[-1], dtype=np.int64)
+    return values[at]
 
 
-class _Numbers(dict):
-    """Numbers words in order of appearance."""
+class ChunkTable:
+    """Turns texts into token ids, encoding each distinct chunk once.
 
-    def __missing__(self, word: str) -> int:
-        self[word] = n = len(self)
-        return n
-
-
-class WordTable:
-    """Turns texts into token ids, encoding each distinct word once.
-
-    ``split`` gives the words of a text, ``encode`` the ids of new words as their
-    sizes and one flat array, and ``special`` lists strings that stand for
-    themselves wherever they occur.
+    ``encode`` gives the ids of new chunks as their sizes and one flat array.
+    ``joint`` is put before every chunk but a text's first: the blank itself for
+    tokenizers that keep it with the word behind it.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: dict[str, int]):
-        self.split, self.encode, self.special = split, encode, special
-        self.parts = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], joint: str = ""):
+        self.encode, self.joint = encode, joint
         self._reset()
 
     def _reset(self) -> None:
-        self.numbers = _Numbers()
-        self.sizes = np.zeros(0, np.int32)
-        self.ids = np.zeros(0, np.int32)
-        self.known = 0
-        for text, token in self.special.items():
-            self.numbers["\x00special" + text]
-            self._append(np.array([1]), np.array([token]))
-
-    def _append(self, sizes: np.ndarray, ids: np.ndarray) -> None:
-        self.sizes = np.concatenate([self.sizes, sizes.astype(np.int32)])
-        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        self.starts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
-        self.known = len(self.sizes)
-
-    def _words(self, text: str) -> list[str]:
-        if self.parts is None or not self.parts.search(text):
-            return self.split(text)
-        out: list[str] = []
-        for i, part in enumerate(self.parts.split(text)):
-            out += ["\x00special" + part] if i % 2 else self.split(part)
-        return out
-
-    def encode_texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each text, and all ids one after the other; NULL has none."""
-        if self.known > MAX_WORDS:
+        self.numbers: dict[str, int] = {}
+        self.sizes, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _lookup(self, chunks: list[str]) -> np.ndarray:
+        """The number of each chunk; new ones are encoded first."""
+        numbers = self.numbers
+        fresh = list(dict.fromkeys(c for c in chunks if c not in numbers))
+        if fresh:
+            sizes, ids = self.encode(fresh)
+            numbers.update(zip(fresh, range(len(self.sizes), len(self.sizes) + len(fresh))))
+            self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids.astype(np.int32)])
+            self.starts = np.cumsum(self.sizes) - self.sizes
+        return np.fromiter(map(numbers.__getitem__, chunks), np.int64, len(chunks))
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and all ids one after the other; NULL counts as empty."""
+        if len(self.numbers) > MAX_CHUNKS:
             self._reset()
-        words, counts = array("i"), np.zeros(len(texts), np.int64)
-        number = self.numbers.__getitem__
-        for i, text in enumerate(texts):
-            if text:
-                before = len(words)
-                words.extend(map(number, self._words(text)))
-                counts[i] = len(words) - before
-        if len(self.numbers) > self.known:
-            fresh = list(self.numbers)[self.known :]
-            self._append(*self.encode(fresh))
-        at = np.frombuffer(words, np.int32) if len(words) else np.zeros(0, np.int32)
-        sizes = self.sizes[at]
-        total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        if not len(texts):
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
+        counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = parts.flatten()
+        coded = flat.dictionary_encode()
+        joint = self.joint
+        at = self._lookup([joint + c for c in coded.dictionary.to_numpy(zero_copy_only=False).tolist()])[coded.indices.to_numpy()]
         ends = np.cumsum(counts)
+        if joint:
+            first = ends - counts
+            at[first] = self._lookup(flat.take(pa.array(first)).to_pylist())
+        sizes = self.sizes[at]
+        total = np.concatenate([[0], np.cumsum(sizes)])
         return total[ends] - total[ends - counts], ragged_take(self.starts[at], sizes, self.ids)
