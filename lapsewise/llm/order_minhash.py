@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.links import components
@@ -28,8 +28,8 @@ SIMILARITY = 0.8
 #: agree in a sketch with probability of about 0.8 ** 3, so 16 sketches miss one pair in 10^5.
 PICKED = 3
 SKETCHES = 16
-#: Times as many texts of a group are compared with all others in each further round.
-MORE_HEADS = 4
+#: Texts that each text of a group is compared with, in the order of the sketches that follow.
+NEAREST = 6
 
 _MIX = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) & (1 << 64) - 1 for i in range(SKETCHES)], np.uint64)[:, None]
 
@@ -118,13 +118,15 @@ def _compare_batches(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of each document: columns of the id and ``class_id``, the class's smallest id.
 
-    Equal texts are one class and go on as one text.  In every group of texts
-    that agree in a sketch, the most typical text (the one whose sketches most
-    others share) is compared with the rest.  Of the texts unlike it, the most
-    typical four, then sixteen, and so on, are compared with the whole group,
-    until none is left that resembles nothing it was compared with.  So the
-    usual group of copies costs one comparison for each member.  Texts without words, NULL among them, resemble nothing.
-    Ids must not be NULL; a repeated id belongs to one class.
+    Equal texts are one class and go on as one text.  Texts that agree in a sketch
+    form a group.  Groups of copies of copies grow large while most of their pairs
+    are unlike, so a group is sorted by the sketches that follow, which puts the
+    closest texts side by side, and each text is compared with the NEAREST texts
+    behind it.  Then each group keeps one text of every class and is compared
+    again, until no class grows.  Small groups are thus compared completely, and
+    the work grows with the number of texts in large ones.  Texts without words,
+    NULL among them, resemble nothing.  Ids must not be NULL; a repeated id
+    belongs to one class.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -138,46 +140,61 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = filled.groupBy("text").agg(F.min("id").alias("first"), F.min("sketches").alias("sketches"), F.count("*").alias("n")).checkpoint()
     equal = filled.select("id", "text").join(copies.filter("n > 1").select("text", "first"), "text").select("id", "first")
 
-    member = copies.select(F.col("first").alias("id"), F.posexplode("sketches").alias("k", "value"))
-    sizes = member.groupBy("k", "value").agg(F.count("*").alias("size")).filter("size > 1").checkpoint()
-    member = member.join(sizes, ["k", "value"])
-    typical = member.groupBy("id").agg(F.sum("size").alias("typical")).checkpoint()
-    member = member.drop("size").join(typical, "id").withColumn("rank", F.struct(-F.col("typical"), "id")).drop("typical").checkpoint()
-
+    member = copies.select(F.col("first").alias("id"), "sketches", F.posexplode("sketches").alias("k", "value"))
+    shared = member.groupBy("k", "value").agg(F.count("*").alias("size")).filter("size > 1").select("k", "value").checkpoint()
+    member = member.join(shared, ["k", "value"]).select("k", "value", "id", _following(0).alias("next"), _following(4).alias("later")).checkpoint()
     texts = _kept_texts(rows, member)
 
-    found = equal.select(F.col("id").alias("a"), F.col("first").alias("b"))
-    unlike, compared, heads_wanted = member, None, 1
+    found = equal.select(F.col("id").alias("a"), F.col("first").alias("b")).checkpoint()
+    compared, group = None, member
     while True:
-        heads = (
-            unlike.groupBy("k", "value", F.pmod(F.xxhash64("id"), F.lit(heads_wanted)))
-            .agg(F.min("rank").alias("head"))
-            .select("k", "value", F.col("head.id").alias("head"))
-            .checkpoint()
-        )
-        met = (
-            member.select("k", "value", "id")
-            .join(heads, ["k", "value"])
-            .filter("id != head")
-            .select("k", "value", "id", F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
-        )
-        pairs = met.select("a", "b").distinct()
+        pairs = _neighbours(group)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         checked = _verify(texts, pairs).checkpoint()
-        compared = checked if compared is None else compared.union(checked)
-        found = found.union(checked.filter("alike").select("a", "b"))
-        settled = met.join(compared.filter("alike"), ["a", "b"], "left_semi").select("k", "value", "id")
-        settled = settled.union(heads.select("k", "value", "head")).distinct()
-        unlike = unlike.join(settled, ["k", "value", "id"], "left_anti").checkpoint()
-        if unlike.isEmpty():
+        alike = checked.filter("alike").select("a", "b")
+        if compared is not None and alike.isEmpty():
             break
-        heads_wanted *= MORE_HEADS
-    classes = components(found)
+        compared = checked if compared is None else compared.union(checked)
+        found = found.union(alike)
+        classes = components(found).checkpoint()
+        named = member.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
+        group = named.groupBy("k", "value", "class").agg(F.min(F.struct("id", "next", "later")).alias("one")).select("k", "value", "one.*")
     ids = sketched.select(F.col("id")).join(classes, F.col("id") == F.col("node"), "left")
     return ids.select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
 
 
+def _following(skip: int) -> Column:
+    """Sixteen bits of each of four sketches behind sketch ``k``, after ``skip`` others."""
+    parts = [F.shiftleft(F.expr(f"sketches[(k + {skip + i}) % {SKETCHES}]").bitwiseAND(0xFFFF), 16 * (4 - i)) for i in range(1, 5)]
+    return parts[0].bitwiseOR(parts[1]).bitwiseOR(parts[2]).bitwiseOR(parts[3])
+
+
+def _neighbours(group: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of texts close to each other in a group's order.
+
+    Rows are sorted over all tasks, so a large group spreads over many of them.
+    """
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 3), np.int64)
+        for batch in batches:
+            rows = np.concatenate([held, np.column_stack([batch.column(i).to_numpy() for i in range(3)])])
+            new = len(held)
+            found = []
+            for gap in range(1, NEAREST + 1):
+                first, second = rows[max(0, new - gap) : len(rows) - gap], rows[max(0, new - gap) + gap :]
+                found.append(np.sort(np.column_stack([first[:, 2], second[:, 2]])[(first[:, :2] == second[:, :2]).all(axis=1)], axis=1))
+            held = rows[-NEAREST:]
+            both = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+
+    n = int(group.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["k", "value", "next", "later", "id"]
+    placed = group.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return placed.select(F.col("k").cast("long"), "value", "id").mapInArrow(pairs, "a long, b long").distinct()
+
+
 def _kept_texts(rows: DataFrame, member: DataFrame) -> DataFrame:
     """The texts that share a sketch with another, written once, so that each round reads only those."""
     path = scratch_path(rows.sparkSession, "candidate-texts")
