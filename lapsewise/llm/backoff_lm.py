@@ -42,7 +42,7 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _before(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The word before each word, START for the first of a text."""
-    before = np.concatenate([[START], words[:-1]]) if len(words) else words
+    before = np.concatenate([[START], words])[: len(words)]
     first = np.cumsum(sizes) - sizes
     before[first[sizes > 0]] = START
     return before

@@ -79,8 +79,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         lines.alias("_lines"),
         clean_lines(F.col("_text")).alias("clean_text"),
     )
-    return step.transform(_with_repeats).select(
-        id_col,
+    found = F.struct(
         F.size("_h").cast("long").alias("n_words"),
         F.coalesce(F.col("_size") - F.col("_blanks"), F.lit(0)).cast("long").alias("word_chars"),
         F.coalesce("_symbols", F.lit(0)).cast("long").alias("n_symbols"),
@@ -88,10 +87,14 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.col("_repeated").cast("long").alias("n_repeat_words"),
         F.coalesce(F.lit(1.0) - F.length("clean_text") / F.nullif("_size", F.lit(0)), F.lit(0.0)).alias("lost_share"),
         "clean_text",
-    ).select(
-        "*",
-        ((F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PCT)).alias("base_failed"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST))
+    )
+    # A filter on the results would otherwise move below the steps and evaluate
+    # them anew for each word; it stops at explode, here of a single element.
+    measured = step.transform(_with_repeats).select(id_col, F.explode(F.array(found)).alias("_found")).select(id_col, "_found.*")
+    repeats = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PCT
+    return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("lost_share") <= MAX_LOST)
+    )
 
 
 def _with_repeats(step: DataFrame) -> DataFrame:

@@ -183,7 +183,9 @@ def _neighbours(group: DataFrame) -> DataFrame:
             new = len(held)
             found = []
             for gap in range(1, NEAREST + 1):
-                first, second = rows[max(0, new - gap) : len(rows) - gap], rows[max(0, new - gap) + gap :]
+                start = max(0, new - gap)
+                end = max(start, len(rows) - gap)
+                first, second = rows[start:end], rows[start + gap : end + gap]
                 found.append(np.sort(np.column_stack([first[:, 2], second[:, 2]])[(first[:, :2] == second[:, :2]).all(axis=1)], axis=1))
             held = rows[-NEAREST:]
             both = np.unique(np.concatenate(found), axis=0)

@@ -14,17 +14,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Chunks that a table holds before it starts anew; about 150 bytes each.
-MAX_CHUNKS = 1_500_000
+MAX_CHUNKS = 1_000_000
+#: Chunks gathered at a time.
+PIECE = 1 << 17
 
 
 def ragged_take(starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The concatenation of ``values[start:start + size]`` for each pair."""
-    ends = np.cumsum(sizes, dtype=np.int64)
-    if not len(ends):
-        return values[:0]
-    at = np.repeat(starts - (ends - sizes), sizes)
-    at += np.arange(ends[-1], dtype=np.int64)
-    return values[at]
+    """The concatenation of ``values[start:start + size]`` for each pair, built piece by piece to spare memory."""
+    out = np.empty(int(sizes.sum()), values.dtype)
+    done = 0
+    for i in range(0, len(sizes), PIECE):
+        size = sizes[i : i + PIECE]
+        ends = np.cumsum(size)
+        at = np.repeat(starts[i : i + PIECE] - (ends - size), size)
+        at += np.arange(len(at))
+        out[done : done + len(at)] = values[at]
+        done += len(at)
+    return out
 
 
 class ChunkTable:
