@@ -68,7 +68,7 @@ def panel_profile(feed: DataFrame) -> DataFrame:
     i5 = (F.col("max_flag") == 1) & ((F.col("undated") > 0) | bad_date)
     gap = F.col("months") < (_month_index("last") - _month_index("first") + F.lit(1))
     counts = per_investor.agg(
-        F.sum("rows").cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("investors"),
         F.min("first").alias("first_month"),
         F.max("last").alias("last_month"),
@@ -150,7 +150,7 @@ def segment_totals_check(panel: DataFrame) -> DataFrame:
     """Whether ticket-band segment sizes add up to the investor count (the NULL band is a value)."""
     pairs = panel.select(INVESTOR, ticket_band("sip_amount").alias("sip_band")).distinct()
     per = pairs.groupBy(INVESTOR).agg(F.count(F.lit(1)).alias("bands"))
-    return per.agg(F.sum("bands").cast("bigint").alias("segment_total"), F.count(F.lit(1)).alias("total_investors")).withColumn(
+    return per.agg(F.coalesce(F.sum("bands"), F.lit(0)).cast("bigint").alias("segment_total"), F.count(F.lit(1)).alias("total_investors")).withColumn(
         "consistent", F.col("segment_total") == F.col("total_investors")
     )
 

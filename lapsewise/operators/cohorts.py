@@ -48,9 +48,13 @@ def cohort_retention(panel: DataFrame) -> DataFrame:
 
 
 def earliest_cohort_retention(retention: DataFrame) -> DataFrame:
-    """The retention rows of the earliest cohort, through a semi join to a one-row minimum."""
-    first = retention.agg(F.min("cohort_month").alias("cohort_month"))
-    return retention.join(F.broadcast(first), "cohort_month", "left_semi").select(
+    """The retention rows of the earliest cohort.
+
+    The minimum is a window over the retention table, which has one row for each
+    cohort and tenure, so the panel is read once.
+    """
+    marked = retention.withColumn("_first", F.min("cohort_month").over(Window.partitionBy()))
+    return marked.filter(F.col("cohort_month") == F.col("_first")).select(
         "tenure_months", "active_investors", "total_cohort_investors", "retention_pct"
     ).orderBy("tenure_months")
 

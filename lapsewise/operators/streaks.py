@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.exprs import MISSED, PAID, bool_to_int, change_flag, is_missed, is_paid, pct
+from lapsewise.functions.exprs import MISSED, PAID, bool_to_int, is_missed, is_paid, pct
 from lapsewise.operators.common import INVESTOR, MONTH, investor_window, running, with_miss_runs
 
 CONFIRMED_START = "Confirmed Streak Start"
@@ -15,15 +15,18 @@ ISOLATED = "Isolated / Recovered Miss"
 def streak_groups(panel: DataFrame) -> DataFrame:
     """Numbers each investor's maximal runs of equal missed-ness from 1, paid runs included.
 
-    Adds ``is_missed``, ``prev_missed`` and ``streak_group``: a run starts where
-    the flag differs from the previous row's (the first row always starts one),
-    and the running sum of starts is the run number, so 'PMPMMM' ends in group 4.
+    Adds ``is_missed``, ``prev_missed`` and ``streak_group``.  A missed run begins
+    where the run length is one, any other run on the first row or right after a
+    missed one; 'PMPMMM' ends in group 4.
     """
+    runs = with_miss_runs(panel)
     w = investor_window()
+    begins = (F.col("miss_run") == 1) | ((F.col("miss_run") == 0) & ((F.col("_pos") == 1) | (F.col("prev_missed") == 1)))
     return (
-        panel.withColumn("is_missed", is_missed())
-        .withColumn("prev_missed", F.lag("is_missed", 1).over(w))
-        .withColumn("streak_group", F.sum(change_flag("is_missed", "prev_missed")).over(running(w)).cast("bigint"))
+        runs.withColumn("is_missed", F.col("_missed"))
+        .withColumn("prev_missed", F.lag("_missed").over(w))
+        .withColumn("streak_group", F.count_if(begins).over(running(w)))
+        .drop("_pos", "_missed", "miss_run")
     )
 
 

@@ -81,25 +81,24 @@ def filter_to_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chained_ctes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort retention written as SQL with named intermediate relations over a temporary view."""
-    view = f"panel_{abs(hash(data_dir)) % 10**8}"
-    _panel(spark, data_dir).createOrReplaceTempView(view)
+    """Active investors of each cohort by tenure, as SQL steps that read the panel once.
+
+    Each investor becomes one row with the start month and all tenures.  A tenure
+    of -1 is added that everybody has, so the count at -1 is the cohort's size.
+    """
     return spark.sql(
-        f"""
-        WITH cohort AS (
-          SELECT investor_id, min(month_date) AS cohort_month FROM {view} GROUP BY investor_id
-        ),
-        active AS (
-          SELECT c.cohort_month, p.tenure_months, count(DISTINCT p.investor_id) AS active_investors
-          FROM {view} p JOIN cohort c ON p.investor_id = c.investor_id
-          GROUP BY c.cohort_month, p.tenure_months
-        ),
-        size AS (
-          SELECT cohort_month, count(*) AS total_cohort_investors FROM cohort GROUP BY cohort_month
-        )
-        SELECT a.cohort_month, a.tenure_months, a.active_investors, s.total_cohort_investors
-        FROM active a JOIN size s ON a.cohort_month = s.cohort_month
         """
+        WITH histories AS (
+          SELECT min(month_date) AS cohort_month, array_append(collect_set(tenure_months), -1) AS tenures
+          FROM {panel} GROUP BY investor_id
+        ),
+        points AS (SELECT cohort_month, explode(tenures) AS tenure_months FROM histories),
+        counts AS (SELECT cohort_month, tenure_months, count(*) AS investors FROM points GROUP BY ALL),
+        sized AS (SELECT *, max(CASE WHEN tenure_months = -1 THEN investors END) OVER (PARTITION BY cohort_month) AS everybody FROM counts)
+        SELECT cohort_month, tenure_months, investors AS active_investors, everybody AS total_cohort_investors
+        FROM sized WHERE tenure_months >= 0
+        """,
+        panel=_panel(spark, data_dir),
     )
 
 
@@ -107,10 +106,14 @@ def chained_ctes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active investors per (cohort, tenure) joined to the broadcast cohort sizes."""
-    return cohorts.cohort_retention(_panel(spark, data_dir)).select(
-        "cohort_month", "tenure_months", "active_investors", "total_cohort_investors"
-    )
+    """Active investors per (cohort, tenure) joined to their cohort's size.
+
+    There is one size for each start month, so the sizes are broadcast.
+    """
+    lives = cohorts.attach_cohort(_panel(spark, data_dir)).select(INVESTOR, "cohort_month", "tenure_months").distinct()
+    active = lives.groupBy("cohort_month", "tenure_months").agg(F.count(F.lit(1)).alias("active_investors"))
+    sizes = lives.groupBy("cohort_month", INVESTOR).agg(F.lit(1).alias("one")).groupBy("cohort_month").agg(F.count("one").alias("total_cohort_investors"))
+    return active.join(F.broadcast(sizes), "cohort_month")
 
 
 # Aggregations -----------------------------------------------------------------------------

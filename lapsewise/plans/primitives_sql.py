@@ -65,12 +65,6 @@ _FLAGS = """
 PREVIOUS_MISSED_SQL = _P + _FLAGS + """
 SELECT *, lag(is_missed) OVER (PARTITION BY investor_id ORDER BY month_date) AS prev_missed FROM fl"""
 
-STREAK_GROUPS_SQL = _P + _FLAGS + """
-, l AS (SELECT *, lag(is_missed) OVER (PARTITION BY investor_id ORDER BY month_date) AS prev_missed FROM fl)
-SELECT *, CAST(sum(CASE WHEN is_missed <> coalesce(prev_missed, -1) THEN 1 ELSE 0 END)
-                 OVER (PARTITION BY investor_id ORDER BY month_date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS streak_group
-FROM l"""
-
 GLOBAL_NTILE_SQL = _P + """
 SELECT investor_id, sip_amount, total_missed,
        CAST(ntile(4) OVER (ORDER BY total_missed DESC, investor_id ASC, sip_amount ASC NULLS FIRST) AS INTEGER) AS risk_quartile
@@ -135,7 +129,6 @@ PRIMITIVES_SQL = {
     "named_aggregates": NAMED_AGGREGATES_SQL,
     "distinct_rows": DISTINCT_ROWS_SQL,
     "previous_missed": PREVIOUS_MISSED_SQL,
-    "streak_groups": STREAK_GROUPS_SQL,
     "global_ntile": GLOBAL_NTILE_SQL,
     "next_statuses": NEXT_STATUSES_SQL,
     "sort_rows": SORT_ROWS_SQL,

@@ -14,11 +14,8 @@ from lapsewise.schema import CSV_LINES_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
 
 HEADER = ",".join(PANEL_COLUMNS)
 
-# One CSV field: double-quoted with doubled quotes inside, or unquoted without commas or quotes.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-# A comma outside quotes: an even number of quotes follows it.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split; two noncharacters that no text may hold.
+_SEPARATOR = "\ufdd0\ufdd1"
 _DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -45,6 +42,24 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def split_fields(text: Column) -> Column:
+    """The fields of a CSV line, or NULL where its quotes don't fit.
+
+    Quotes cut the line into pieces that lie outside and inside of quotes by
+    turns; only commas outside separate fields.  A field has no quotes, or is
+    quoted as a whole with doubled quotes inside.  The line is read a fixed number of times,
+    whatever its length.
+    """
+    pieces = F.split(text, '"', -1)
+    outside = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_SEPARATOR))).otherwise(p))
+    raw = F.split(F.array_join(outside, '"'), _SEPARATOR, -1)
+    inner = lambda f: F.substring(f, F.lit(2), F.length(f) - 2)
+    plain = lambda f: ~F.contains(f, F.lit('"'))
+    quoted = lambda f: (F.length(f) >= 2) & f.startswith('"') & f.endswith('"') & plain(F.replace(inner(f), F.lit('""'), F.lit("")))
+    values = F.transform(raw, lambda f: F.when(plain(f), f).otherwise(F.replace(inner(f), F.lit('""'), F.lit('"'))))
+    return F.when((F.size(pieces) % 2 == 1) & F.forall(raw, lambda f: plain(f) | quoted(f)), values)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` ('header', 'empty', 'valid' or 'invalid'), ``reason`` and the parsed ``fields``.
 
@@ -55,10 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\uFEFF", ""), r"\r$", "")
     staged = lines.withColumn("_text", text)
-    raw_fields = F.split(F.col("_text"), _SEPARATOR, -1)
-    fields = F.transform(raw_fields, lambda f: F.when(f.startswith('"'), F.regexp_replace(F.substring(f, 2, 1 << 20), '"$', "")).otherwise(f))
-    fields = F.transform(fields, lambda f: F.regexp_replace(f, '""', '"'))
-    staged = staged.withColumn("fields", F.when(F.col("_text").rlike(_LINE), fields))
+    staged = staged.withColumn("fields", split_fields(F.col("_text")))
     idx = {c: i for i, c in enumerate(PANEL_COLUMNS)}
 
     def fld(c: str) -> Column:

@@ -60,13 +60,12 @@ def clean_panel(feed: DataFrame) -> DataFrame:
     and scheme names and occupations lose surrounding white space.  Everything
     else, the registrar's lapse flag and rows after a lapse included, is kept.
 
-    After the selection an investor has at most one row per month, so the
-    panel is then hash-partitioned by investor: every per-investor window and
-    aggregate downstream reuses that partitioning instead of shuffling again,
-    and no investor's group can outgrow the number of months.  The text
-    cleaning runs after the shuffle, spread over all tasks.
+    After the selection an investor has at most one row per month, so no
+    investor's group can outgrow the number of months.  The panel stays
+    partitioned by (investor, month); a per-investor window or aggregate brings
+    its own exchange, and other analyses need none.
     """
-    latest = latest_deliveries(feed).repartition("investor_id")
+    latest = latest_deliveries(feed)
     return latest.select(*normalized_feed_columns(latest))
 
 

@@ -56,7 +56,9 @@ def load_panel_table(
     """Replaces the contents of the typed panel table with ``panel`` and verifies the row count."""
     spark = panel.sparkSession
     name = create_panel_table(spark, table, database, location, buckets)
-    staged = panel.select(*FEED_COLUMNS).checkpoint()
+    # Each bucket is then written by one task, not by every task.
+    by_bucket = [buckets, "investor_id"] if buckets else ["investor_id"]
+    staged = panel.select(*FEED_COLUMNS).repartition(*by_bucket).checkpoint()
     expected = staged.count()
     staged.write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)

@@ -141,3 +141,24 @@ def test_label_lapses_truncates_and_renumbers(spark):
     assert {r.discontinuation_date for r in out} == {d(3)}
     untruncated = lapses.label_lapses(clean_panel(df), truncate=False).count()
     assert untruncated == 7
+
+
+def test_run_numbers_of_b(panel):
+    rows = {r.month_date.month: (r.prev_missed, r.streak_group) for r in streaks.streak_groups(panel).filter("investor_id = 'B'").collect()}
+    assert rows == {1: (None, 1), 2: (0, 2), 3: (1, 3), 4: (0, 4), 5: (1, 4), 6: (1, 4)}
+
+
+def test_checks_on_an_empty_feed(panel):
+    from lapsewise.operators import checks
+
+    total = checks.segment_totals_check(panel.limit(0)).first()
+    assert (total.segment_total, total.total_investors, total.consistent) == (0, 0, True)
+    assert checks.panel_profile(panel.limit(0)).first().total_rows == 0
+
+
+def test_row_level_analysis_shuffles_twice(spark, odd):
+    from lapsewise.operators import churn
+    from lapsewise.sources.feed import load_panel
+
+    plan = churn.row_churn_by_category(load_panel(spark, odd))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

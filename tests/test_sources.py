@@ -224,3 +224,12 @@ def test_profile_history_of_a_hot_investor_matches_brute_force(spark):
     assert len(VERSION_ATTRIBUTES) == 6
     assert [g[:4] for g in got] == [w[:4] for w in want]
     assert [g[4:] for g in got] == [w[4:] for w in want]
+
+
+def test_csv_lines_of_any_length(spark):
+    from lapsewise.sources.csv_lines import split_fields
+
+    long = "x" * 2_000_000
+    lines = [f'a,"{long}",c', "," * 100_000, f'a,"{long}', 'a,"b ""c"", d",', 'a,b"c', '"a"b,c', '"",""""', ""]
+    got = [r[0] for r in spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").orderBy("i").select(split_fields(F.col("line"))).collect()]
+    assert got == [["a", long, "c"], [""] * 100_001, None, ["a", 'b "c", d', ""], None, None, ["", '"'], [""]]
