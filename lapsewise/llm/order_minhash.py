@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.links import components
@@ -28,8 +28,11 @@ SIMILARITY = 0.8
 #: agree in a sketch with probability of about 0.8 ** 3, so 16 sketches miss one pair in 10^5.
 PICKED = 3
 SKETCHES = 16
-#: Texts that each text of a group is compared with, in the order of the sketches that follow.
-NEAREST = 6
+#: Texts and characters in a chunk of a group; a comparison holds two chunks.
+CHUNK = 512
+CHUNK_CHARS = 1 << 23
+#: Shingles counted at a time.
+COLUMNS = 4096
 
 _MIX = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) & (1 << 64) - 1 for i in range(SKETCHES)], np.uint64)[:, None]
 
@@ -110,107 +113,116 @@ def _sketch_batches(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([sketch(shingles(x)) if len(x) else [] for x in _lists(batch)], pa.list_(pa.int64()))
 
 
-def _compare_batches(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for a, b in pairs:
-        yield pa.array([aligned_share(shingles(x), shingles(y)) > 0 for x, y in zip(_lists(a), _lists(b))], pa.bool_())
+def _common(texts: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each two texts have in common, order aside."""
+    which, number, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+    column = np.cumsum(times > 1) - 1
+    shared = times[number] > 1
+    owner, number = owner[shared], column[number[shared]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    common = np.zeros((len(texts), len(texts)), np.float32)
+    for low in range(0, int(number[-1]) + 1 if len(number) else 0, COLUMNS):
+        a, b = np.searchsorted(number, [low, low + COLUMNS])
+        held = np.zeros((len(texts), COLUMNS), np.float32)
+        held[owner[a:b], number[a:b] - low] = 1
+        common += held @ held.T
+    return common
+
+
+def join_texts(texts: list[np.ndarray]) -> np.ndarray:
+    """For each text, given by its shingles, the first text that a chain of likenesses joins it to.
+
+    Two texts can only be alike in order if they have enough shingles in common,
+    so only such pairs are aligned, and of these only pairs not joined already.
+    """
+    sizes = np.array([len(x) for x in texts])
+    common = _common(texts)
+    root = np.arange(len(texts))
+    for i in range(1, len(texts)):
+        near = np.flatnonzero(common[i, :i] >= SIMILARITY * (sizes[i] + sizes[:i] - common[i, :i]) - 1e-3)
+        while len(near := near[root[near] != root[i]]):
+            if aligned_share(texts[i], texts[near[0]]):
+                low, high = sorted((root[i], root[near[0]]))
+                root[root == high] = low
+            near = near[1:]
+    return root
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between the texts of each block; rows come sorted by block."""
+
+    def links() -> pa.RecordBatch:
+        own = np.array(ids)
+        first = own[join_texts(texts)]
+        return pa.RecordBatch.from_arrays([pa.array(own[own != first], pa.int64()), pa.array(first[own != first], pa.int64())], ["a", "b"])
+
+    block, ids, texts = None, [], []
+    for batch in batches:
+        for now, one, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _lists(batch.column(2))):
+            if now != block and ids:
+                yield links()
+                ids, texts = [], []
+            block = now
+            ids.append(one)
+            texts.append(shingles(words))
+    if ids:
+        yield links()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of each document: columns of the id and ``class_id``, the class's smallest id.
 
     Equal texts are one class and go on as one text.  Texts that agree in a sketch
-    form a group.  Groups of copies of copies grow large while most of their pairs
-    are unlike, so a group is sorted by the sketches that follow, which puts the
-    closest texts side by side, and each text is compared with the NEAREST texts
-    behind it.  Then each group keeps one text of every class and is compared
-    again, until no class grows.  Small groups are thus compared completely, and
-    the work grows with the number of texts in large ones.  Texts without words,
-    NULL among them, resemble nothing.  Ids must not be NULL; a repeated id
-    belongs to one class.
+    form a group, and all texts of a group are compared with each other, in blocks
+    of bounded size; a block gives one link for each text that it joins to another.
+    Texts without words, NULL among them, resemble nothing.  Ids are integers and
+    not NULL; a repeated id belongs to one class.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")).withColumn("key", key)
     kept = scratch_path(spark, "sketches")
-    text = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     sketches = F.arrow_udf(_sketch_batches, "array<bigint>")
-    rows.select("id", text.alias("text"), sketches(word_hashes(F.col("text"))).alias("sketches")).write.parquet(kept)
+    rows.select("id", "key", F.length("text").alias("chars"), sketches(word_hashes(F.col("text"))).alias("sketches")).write.parquet(kept)
     sketched = spark.read.parquet(kept)
     filled = sketched.filter(F.size("sketches") > 0)
-    copies = filled.groupBy("text").agg(F.min("id").alias("first"), F.min("sketches").alias("sketches"), F.count("*").alias("n")).checkpoint()
-    equal = filled.select("id", "text").join(copies.filter("n > 1").select("text", "first"), "text").select("id", "first")
-
-    member = copies.select(F.col("first").alias("id"), "sketches", F.posexplode("sketches").alias("k", "value"))
-    shared = member.groupBy("k", "value").agg(F.count("*").alias("size")).filter("size > 1").select("k", "value").checkpoint()
-    member = member.join(shared, ["k", "value"]).select("k", "value", "id", _following(0).alias("next"), _following(4).alias("later")).checkpoint()
-    texts = _kept_texts(rows, member)
-
-    found = equal.select(F.col("id").alias("a"), F.col("first").alias("b")).checkpoint()
-    compared, group = None, member
-    while True:
-        pairs = _neighbours(group)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        checked = _verify(texts, pairs).checkpoint()
-        alike = checked.filter("alike").select("a", "b")
-        if compared is not None and alike.isEmpty():
-            break
-        compared = checked if compared is None else compared.union(checked)
-        found = found.union(alike)
-        classes = components(found).checkpoint()
-        named = member.join(classes.withColumnRenamed("node", "id"), "id", "left").withColumn("class", F.coalesce("component", "id"))
-        group = named.groupBy("k", "value", "class").agg(F.min(F.struct("id", "next", "later")).alias("one")).select("k", "value", "one.*")
-    ids = sketched.select(F.col("id")).join(classes, F.col("id") == F.col("node"), "left")
+    copies = filled.groupBy("key").agg(F.min("id").alias("first"), F.min("sketches").alias("sketches"), F.min("chars").alias("chars"), F.count("*").alias("n")).checkpoint()
+    equal = filled.select("id", "key").join(copies.filter("n > 1").select("key", "first"), "key").select("id", "first")
+
+    blocks = _blocks(copies).checkpoint()
+    wanted = blocks.select("key", "id").distinct()
+    texts = rows.join(wanted, ["key", "id"], "left_semi").dropDuplicates(["key"]).select("key", "text")
+    placed = blocks.join(texts, "key").select("block", "id", "text").repartition("block").sortWithinPartitions("block")
+    alike = placed.select("block", "id", word_hashes(F.col("text")).alias("words")).mapInArrow(_join_blocks, "a long, b long")
+    classes = components(alike.union(equal))
+    ids = sketched.select("id").join(classes, F.col("id") == F.col("node"), "left")
     return ids.select(F.col("id").alias(id_col), F.coalesce("component", "id").alias("class_id"))
 
 
-def _following(skip: int) -> Column:
-    """Sixteen bits of each of four sketches behind sketch ``k``, after ``skip`` others."""
-    parts = [F.shiftleft(F.expr(f"sketches[(k + {skip + i}) % {SKETCHES}]").bitwiseAND(0xFFFF), 16 * (4 - i)) for i in range(1, 5)]
-    return parts[0].bitwiseOR(parts[1]).bitwiseOR(parts[2]).bitwiseOR(parts[3])
-
+def _blocks(copies: DataFrame) -> DataFrame:
+    """The blocks in which texts are compared: rows of ``block``, ``key`` and ``id``.
 
-def _neighbours(group: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of texts close to each other in a group's order.
-
-    Rows are sorted over all tasks, so a large group spreads over many of them.
+    Close texts agree in many sketches; groups of the same texts are compared once.
+    A group too large for one block is dealt into chunks, and each two chunks meet
+    in a block.
     """
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((0, 3), np.int64)
-        for batch in batches:
-            rows = np.concatenate([held, np.column_stack([batch.column(i).to_numpy() for i in range(3)])])
-            new = len(held)
-            found = []
-            for gap in range(1, NEAREST + 1):
-                start = max(0, new - gap)
-                end = max(start, len(rows) - gap)
-                first, second = rows[start:end], rows[start + gap : end + gap]
-                found.append(np.sort(np.column_stack([first[:, 2], second[:, 2]])[(first[:, :2] == second[:, :2]).all(axis=1)], axis=1))
-            held = rows[-NEAREST:]
-            both = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
-
-    n = int(group.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["k", "value", "next", "later", "id"]
-    placed = group.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    return placed.select(F.col("k").cast("long"), "value", "id").mapInArrow(pairs, "a long, b long").distinct()
-
-
-def _kept_texts(rows: DataFrame, member: DataFrame) -> DataFrame:
-    """The texts that share a sketch with another, written once, so that each round reads only those."""
-    path = scratch_path(rows.sparkSession, "candidate-texts")
-    rows.join(member.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
-def _verify(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Whether the texts of each pair (a, b) are alike."""
-    alike = F.arrow_udf(_compare_batches, "boolean")
-    first = texts.select(F.col("id").alias("a"), F.col("text").alias("one"))
-    second = texts.select(F.col("id").alias("b"), F.col("text").alias("other"))
-    joined = pairs.join(first, "a").join(second, "b")
-    return joined.select("a", "b", alike(word_hashes(F.col("one")), word_hashes(F.col("other"))).alias("alike"))
+    member = copies.select("key", F.col("first").alias("id"), "chars", F.posexplode("sketches").alias("k", "value"))
+    chunks = F.greatest(F.ceil(F.count("*") / CHUNK), F.ceil(F.sum("chars") / CHUNK_CHARS)).cast("int")
+    groups = (
+        member.groupBy("k", "value")
+        .agg(F.count("*").alias("n"), chunks.alias("chunks"), F.expr("bit_xor(xxhash64(key))").alias("x"), F.expr("bit_xor(xxhash64(1, key))").alias("y"))
+        .filter("n > 1")
+        .groupBy("n", "chunks", "x", "y")
+        .agg(F.min(F.struct("k", "value")).alias("one"))
+        .select("one.*", "chunks")
+    )
+    dealt = member.join(groups, ["k", "value"]).withColumn("own", F.expr("pmod(xxhash64(key), chunks)"))
+    others = F.expr("filter(sequence(0L, chunks - 1L), x -> x != own or chunks = 1)")
+    meets = F.transform(others, lambda x: F.xxhash64("k", "value", F.least("own", x), F.greatest("own", x)))
+    return dealt.select(F.explode(meets).alias("block"), "key", "id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -132,6 +132,27 @@ def test_near_duplicates_and_odd_rows(docs):
     assert order_minhash.drop_near_duplicates(docs).count() == len(TEXTS) - 2
 
 
+def test_drifting_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "CHUNK", 8)
+    pick, texts = random.Random(9), [prose(60, 50).split()]
+    for _ in range(79):
+        drifted = list(pick.choice(texts))
+        for _ in range(pick.randint(0, 2)):
+            drifted[pick.randrange(60)] = str(pick.random())
+        texts.append(drifted)
+    codes = {}
+    found = [order_minhash.shingles(np.array([codes.setdefault(w, len(codes)) for w in t])) for t in texts]
+    root = list(range(len(texts)))
+    for i, a in enumerate(found):
+        for k in range(i):
+            if root[i] != root[k] and order_minhash.aligned_share(a, found[k]):
+                low, high = sorted((root[i], root[k]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert len(set(root)) > 1
+    assert {r.doc_id: r.class_id for r in order_minhash.near_duplicates(docs).collect()} == dict(enumerate(root))
+
+
 def test_alignment_needs_order():
     a = order_minhash.shingles(np.arange(1, 201))
     assert order_minhash.aligned_share(a, a) == 1
