@@ -3,14 +3,16 @@
 Merges keep a table as a folder of Parquet files partitioned by a column
 (the instalment month for the panel).  A batch rewrites only the partitions
 it touches: those partitions are read back, unioned with the batch, reduced
-to one winning row per key, checkpointed to cut the lineage, and written with
-dynamic partition overwrite.  Re-merging a batch gives the same table, so a
-stopped run can simply be repeated.
+to one winning row per key, saved beside the table, and then written over the
+old partitions.  A merge that stopped while it replaced partitions is finished
+from the saved rows before the next one starts.  Re-merging a batch gives the
+same table, so a stopped run can simply be repeated.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +91,14 @@ def scan_panel_table(
     return scan.select(*columns)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path for it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -100,6 +106,24 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, colum
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def _replace_partitions(spark: SparkSession, saved: str, path: str, partition_column: str) -> None:
+    """Writes the rows saved by a merge over the table's partitions, then marks the merge as applied."""
+    # Few files for each partition, and several tasks for a large one.
+    rows = spark.read.parquet(saved).hint("rebalance", partition_column)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
+    fs, mark = _file_system(spark, f"{saved}/_APPLIED")
+    fs.create(mark).close()
+
+
+def finish_stopped_merge(spark: SparkSession, path: str, partition_column: str) -> None:
+    """Applies a merge whose rows were saved in full but may not all have reached the table."""
+    fs, merges = _file_system(spark, f"{path}/_merges")
+    for status in fs.listStatus(merges) if fs.exists(merges) else []:
+        saved = status.getPath().toString()
+        if _exists(spark, f"{saved}/_SUCCESS") and not _exists(spark, f"{saved}/_APPLIED"):
+            _replace_partitions(spark, saved, path, partition_column)
+
+
 def merge_partitions(
     batch: DataFrame,
     path: str,
@@ -112,7 +136,8 @@ def merge_partitions(
 
     ``reduce`` maps the union of stored and incoming rows to the rows to keep.
     The list of touched partition values is collected to the driver; it is
-    bounded by the number of partitions, not by the data.
+    bounded by the number of partitions, not by the data.  One merge may run at
+    a time, and ``reduce`` must leave a row in every touched partition.
     """
     spark = batch.sparkSession
     incoming = batch.select(*columns).checkpoint()
@@ -120,17 +145,16 @@ def merge_partitions(
     if not touched:
         return
     if _exists(spark, path):
+        finish_stopped_merge(spark, path, partition_column)
         stored = read_partitioned(spark, path, schema, columns).filter(F.col(partition_column).isin(touched))
         combined = stored.unionByName(incoming)
     else:
         combined = incoming
-    merged = reduce(combined).select(*columns).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
+    saved = f"{path}/_merges/{uuid.uuid4().hex}"
+    reduce(combined).select(*columns).write.parquet(saved)
+    _replace_partitions(spark, saved, path, partition_column)
+    fs, own = _file_system(spark, saved)
+    fs.delete(own, True)
 
 
 def latest_arrival(rows: DataFrame) -> DataFrame:

@@ -194,28 +194,29 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("investor_id"), F.lit(buckets)).cast("int")
 
 
-def merge_alerts(batch: DataFrame, epoch: int, table: str, buckets: int = 16) -> None:
+def merge_alerts(batch: DataFrame, table: str, buckets: int = 16) -> None:
     """Replaces the alerts of every investor in the batch; other investors' alerts are untouched.
 
     The alert table is partitioned by a hash bucket of the investor, so a batch
-    rewrites only the buckets of the investors it carries.
+    rewrites only the buckets of the investors it carries.  Incoming rows win
+    over stored ones whatever micro-batch those came from, so merging a
+    micro-batch again changes nothing.  Marker rows stay in the table: they keep
+    an investor's bucket in place when no alert is left in it.
     """
-    incoming = batch.withColumn("bucket", _bucket(buckets)).withColumn("_epoch", F.lit(epoch).cast("bigint"))
+    incoming = batch.withColumn("bucket", _bucket(buckets)).withColumn("_incoming", F.lit(True))
 
     def reduce(rows: DataFrame) -> DataFrame:
-        newest = F.max("_epoch").over(Window.partitionBy("investor_id"))
-        return rows.withColumn("_newest", newest).filter(
-            (F.col("_epoch") == F.col("_newest")) & F.col("event_id").isNotNull()
-        ).drop("_newest")
+        replaced = F.max("_incoming").over(Window.partitionBy("investor_id"))
+        return rows.withColumn("_newest", replaced).filter(F.col("_incoming") == F.col("_newest")).withColumn("_incoming", F.lit(False))
 
-    stored_schema = T.StructType(list(ALERT_TABLE_SCHEMA.fields) + [T.StructField("_epoch", T.LongType())])
-    merge_partitions(incoming, table, "bucket", reduce, stored_schema, ALERT_COLUMNS + ("_epoch",))
+    stored_schema = T.StructType(list(ALERT_TABLE_SCHEMA.fields) + [T.StructField("_incoming", T.BooleanType())])
+    merge_partitions(incoming, table, "bucket", reduce, stored_schema, ALERT_COLUMNS + ("_incoming",))
 
 
 def miss_alerts(events: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> None:
     _run(
         alert_updates(events),
-        lambda batch, epoch: merge_alerts(batch, epoch, table),
+        lambda batch, _epoch: merge_alerts(batch, table),
         checkpoint,
         output_mode="update",
         trigger_once=trigger_once,
@@ -225,4 +226,5 @@ def miss_alerts(events: DataFrame, table: str, checkpoint: str, trigger_once: bo
 def read_alerts(spark, table: str) -> DataFrame:
     if not _exists(spark, table):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_TABLE_SCHEMA).parquet(table).select("investor_id", "due_month", "event_id", "alert_type")
+    rows = spark.read.schema(ALERT_TABLE_SCHEMA).parquet(table).filter(F.col("event_id").isNotNull())
+    return rows.select("investor_id", "due_month", "event_id", "alert_type")

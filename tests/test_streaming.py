@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators.lapses import label_lapses
 from lapsewise.schema import EVENTS_SCHEMA, FEED_SCHEMA
 from lapsewise.session import scratch_path
+from lapsewise.sources import tables
 from lapsewise.sources.feed import clean_panel, load_panel, read_feed
 from lapsewise.streaming import events as ev
 from lapsewise.streaming import feed as fd
@@ -105,6 +108,39 @@ def test_miss_alerts_out_of_order_with_restart(spark, sf001, event_files):
     assert ok, msg
 
 
+def test_alerts_of_a_repeated_batch(spark):
+    table, month = f"{scratch_path(spark, 't-repeat')}/t", datetime.date(2024, 1, 1)
+    marker = ("a", None, None, None)
+    first = spark.createDataFrame([marker, ("a", month, 1, "first_miss")], ev.ALERT_SCHEMA)
+    for _ in range(2):
+        ev.merge_alerts(first, table)
+        assert [tuple(r) for r in ev.read_alerts(spark, table).collect()] == [("a", month, 1, "first_miss")]
+    ev.merge_alerts(spark.createDataFrame([marker], ev.ALERT_SCHEMA), table)
+    assert ev.read_alerts(spark, table).count() == 0
+
+
+def test_merge_stopped_while_it_replaces_partitions(spark, monkeypatch):
+    path = f"{scratch_path(spark, 't-stop')}/t"
+    month = datetime.date(2024, 1, 1)
+
+    def batch(event_id: int):
+        stamp = datetime.datetime(2024, 1, 2)
+        row = {"event_id": event_id, "investor_id": "a", "due_month": month, "event_time": stamp, "ingest_time": stamp}
+        return spark.createDataFrame([tuple(row.get(c) for c in ev.EVENT_COLUMNS)], EVENTS_SCHEMA)
+
+    def stop(*_):
+        shutil.rmtree(f"{path}/due_month={month}")
+        raise RuntimeError("stopped")
+
+    ev.merge_unique_events(batch(1), path)
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_replace_partitions", stop)
+        with pytest.raises(RuntimeError):
+            ev.merge_unique_events(batch(2), path)
+    ev.merge_unique_events(batch(2), path)
+    assert sorted(r.event_id for r in ev.read_unique_events(spark, path).collect()) == [1, 2]
+
+
 def test_panel_append_equals_clean_panel(spark, odd):
     files = _split(f"{odd}/sip_payments.parquet", 5, None)
     root = scratch_path(spark, "t-append")
