@@ -1,56 +1,56 @@
-"""Interleaving of sources by target weights, scheduled as a proportionate-fair task set.
+"""Interleaving of sources by target weights, scheduled by merging pairs of sequences.
 
-Each source is a task whose weight is its share of the slots.  Its k-th block
-may start when the ideal share reaches k blocks (the release) and must be placed
-before it reaches k + 1 (the deadline).  Placing the released block with the
-earliest deadline keeps every source within one block of its ideal share after
-every slot.
+The two lightest sources are merged into one sequence, which takes part in later
+merges like a source of their joint weight, until a single sequence is left.
+Each merge keeps its two sides within half a document of their shares, and what
+a source inherits from later merges shrinks with its share in them.  So every
+source stays within two documents of its target after any number of documents.
+A document's place follows from its number within the source alone; nothing
+is rounded to a cycle and no schedule is stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import heapq
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.ranking import global_positions
 
 #: Documents in a block.
 BLOCK_ROWS = 16
-#: Slots after which the schedule repeats; weights are multiples of its inverse.
-CYCLE = 1000
 #: Target weights are source sizes to this power unless weights are given: small sources come up more often early on.
 TEMPER = 0.7
 
+_MERGES = pa.list_(pa.struct([("step", pa.float64()), ("late", pa.bool_())]))
+
 
-def slot_table(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """One cycle of the schedule: ``_source``, ``_turn`` (0, 1, ... within the source), ``_slot``, ``_per_cycle``.
+def merges(weights: list[float]) -> list[list[dict]]:
+    """The merges that each source goes through, from its own up to the last.
 
-    ``weights`` has ``_source`` and a positive ``_weight`` for each source.  The
-    weights are rounded to whole slots, one at least, by largest remainder.  The
-    schedule depends on the weights alone and has ``cycle`` rows at most,
-    however large the sources are.
+    ``step`` is the weight of the merged sequence over that of the source's side,
+    ``late`` tells the second side from the first.  A weight of 0 counts as a
+    trillionth of all.
     """
-    every = Window.partitionBy()
-    shares = (
-        weights.withColumn("_ideal", F.col("_weight") / F.sum("_weight").over(every) * (F.lit(cycle) - F.count("*").over(every)))
-        .withColumn("_floor", F.floor("_ideal"))
-        .withColumn("_spare", F.lit(cycle) - F.count("*").over(every) - F.sum("_floor").over(every))
-        .withColumn("_nth", F.row_number().over(Window.orderBy(F.desc(F.col("_ideal") - F.col("_floor")), "_source")))
-        .select("_source", (F.lit(1) + F.col("_floor") + F.when(F.col("_nth") <= F.col("_spare"), 1).otherwise(0)).cast("long").alias("_per_cycle"))
-    )
-    row = shares.agg(F.sort_array(F.collect_list(F.struct("_source", "_per_cycle"))).alias("_tasks"))
-    # done[i] blocks of task i are placed before slot t.  Its next block is released when
-    # done * cycle < (t + 1) * share, and due after ceil((done + 1) * cycle / share) slots.
-    pick = f"""array_min(transform(_tasks, (x, i) -> if(acc.done[i] * {cycle} < (t + 1) * x._per_cycle,
-        struct(((acc.done[i] + 1) * {cycle} + x._per_cycle - 1) div x._per_cycle as due, i as i), null))).i"""
-    run = f"""aggregate(sequence(0L, {cycle - 1}L),
-        named_struct('done', transform(_tasks, x -> 0L), 'order', cast(array() as array<int>)),
-        (acc, t) -> element_at(transform(array({pick}), p -> named_struct(
-            'done', transform(acc.done, (d, i) -> if(i = p, d + 1, d)),
-            'order', array_append(acc.order, p))), 1)).order"""
-    slots = row.select("_tasks", F.posexplode(F.expr(run)).alias("_slot", "_i")).select("_slot", F.expr("_tasks[_i]").alias("_task"))
-    turn = F.row_number().over(Window.partitionBy("_task._source").orderBy("_slot")) - 1
-    return slots.select(F.col("_task._source").alias("_source"), F.col("_task._per_cycle").alias("_per_cycle"), turn.cast("long").alias("_turn"), "_slot")
+    least = sum(weights) * 1e-12 or 1.0
+    heap = [(max(w, least), i) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    above = {}
+    for merged in range(len(weights), 2 * len(weights) - 1):
+        sides = heapq.heappop(heap), heapq.heappop(heap)
+        both = sides[0][0] + sides[1][0]
+        heapq.heappush(heap, (both, merged))
+        for late, (weight, side) in enumerate(sides):
+            above[side] = merged, {"step": both / weight, "late": bool(late)}
+    found = []
+    for at in range(len(weights)):
+        found.append([])
+        while at in above:
+            at, merge = above[at]
+            found[-1].append(merge)
+    return found
 
 
 def mix_sources(
@@ -59,17 +59,16 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     block_rows: int = BLOCK_ROWS,
-    cycle: int = CYCLE,
 ) -> DataFrame:
     """The order in which to read all documents so that sources keep their target weights.
 
     Returns id, source, ``block`` (number within the source), ``slot`` (the
-    block's place in the schedule) and ``position`` (0, 1, ... over all rows).
-    Documents of a source are dealt to blocks in a repeatable random order.
-    Every document comes exactly once: a source that has run out leaves its
-    slots to the others, which keep their weights among each other.  NULL is a
-    source like any other; repeated ids share a block where they fit.  Sources
-    that ``weights`` leaves out get the smallest weight given.
+    document's place if no source ever ran out) and ``position`` (0, 1, ... over
+    all rows).  Documents of a source are dealt to blocks in a repeatable random
+    order.  Every document comes exactly once: a source that has run out leaves
+    its slots to the others, which keep their weights among each other.  NULL is
+    a source like any other; repeated ids follow each other within their source.
+    Sources that ``weights`` leaves out get the smallest weight given.
     """
     rows = docs.select(docs[id_col].alias(id_col), docs[source_col].alias("_source"))
     keyed = rows.select(id_col, F.struct("_source").alias("_source"), F.xxhash64(id_col).alias("_shuffle"))
@@ -80,17 +79,18 @@ def mix_sources(
         weight = F.coalesce(given[F.col("_source._source")], F.lit(float(min(weights.values()))))
     else:
         weight = F.pow("_rows", F.lit(TEMPER))
-    slots = slot_table(sizes.select("_source", weight.cast("double").alias("_weight")), cycle)
-    starts = sizes.join(slots.select("_source", "_per_cycle").distinct(), "_source").select("_source", "_first", "_per_cycle")
-    # One row for each source and one for each slot: bounded by the cycle.
-    block = F.expr(f"(_position - _first) div {block_rows}")
-    placed = (
-        at.join(F.broadcast(starts), "_source")
-        .withColumn("block", block)
-        .withColumn("_turn", F.col("block") % F.col("_per_cycle"))
-        .join(F.broadcast(slots.select("_source", "_turn", "_slot")), ["_source", "_turn"])
-        .select(id_col, F.col("_source._source").alias(source_col), "block", (F.expr("block div _per_cycle") * cycle + F.col("_slot")).alias("slot"), "_position")
-        .withColumnRenamed("_position", "_within")
+    # One row for each source, however many documents there are.
+    found = sizes.select("_source", "_first", weight.cast("double").alias("_weight")).toArrow()
+    found = found.append_column("_merges", pa.array(merges(found["_weight"].to_pylist()), _MERGES))
+    starts = docs.sparkSession.createDataFrame(found.drop_columns("_weight"))
+    slot = """aggregate(_merges, _position - _first, (n, m) ->
+        if(m.late, floor((n + 0.5D) * m.step), ceil((n + 0.5D) * m.step) - 1))"""
+    placed = at.join(F.broadcast(starts), "_source").select(
+        id_col,
+        F.col("_source._source").alias(source_col),
+        F.expr(f"(_position - _first) div {block_rows}").alias("block"),
+        F.expr(slot).alias("slot"),
+        F.col("_position").alias("_within"),
     )
     return global_positions(placed, [F.col("slot"), F.col("_within")]).select(
         id_col, source_col, "block", "slot", (F.col("_position") - 1).alias("position")

@@ -31,16 +31,6 @@ def test_shards_are_even_and_gapless(spark):
     assert hilbert_shards.assign_shards(docs.limit(0), hilbert_shards.document_dims(docs.limit(0))).count() == 0
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = spark.createDataFrame([(("a",), 0.5), (("b",), 0.3), (("c",), 0.2), ((None,), 0.01)], "_source struct<x: string>, _weight double")
-    slots = mixing.slot_table(weights, 100).orderBy("_slot").collect()
-    share, seen = {r._source: r._per_cycle for r in slots}, Counter()
-    assert len(slots) == 100 == sum(share.values())
-    for t, r in enumerate(slots, 1):
-        seen[r._source] += 1
-        assert all(abs(seen[s] - n * t / 100) < 1 for s, n in share.items())
-
-
 def test_mix_keeps_every_document(spark):
     docs = spark.createDataFrame([(i, ("a", "b", None)[i % 7 % 3], "x") for i in range(500)] + [(7, "a", "x")], "doc_id long, source string, _at string")
     mixed = mixing.mix_sources(docs, {"a": 0.7, "b": 0.3}).orderBy("position").collect()
@@ -49,6 +39,12 @@ def test_mix_keeps_every_document(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_of_many_sources_keeps_every_document(spark):
+    docs = spark.createDataFrame([(i, f"s{i}" if i < 1200 else "big") for i in range(1800)], "doc_id long, source string")
+    assert sorted(r.doc_id for r in mixing.mix_sources(docs).collect()) == list(range(1800))
+    assert mixing.mixed_documents(docs).count() == 1800
+
+
 def test_closest_lattice_points():
     x = np.random.default_rng(1).normal(size=(500, 8)) * 2
     found = e8.closest(x)
