@@ -31,6 +31,16 @@ def test_shards_are_even_and_gapless(spark):
     assert hilbert_shards.assign_shards(docs.limit(0), hilbert_shards.document_dims(docs.limit(0))).count() == 0
 
 
+def test_schedule_stays_within_one_block(spark):
+    rest = [0.5 * k / 190 for k in range(1, 20)]
+    weights = {"big": 0.5} | {f"s{k}": w for k, w in enumerate(rest)}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, w in weights.items() for _ in range(round(38_000 * w)))], "doc_id long, source string")
+    seen = Counter()
+    for t, r in enumerate(mixing.mix_sources(docs, weights).orderBy("position").collect()[:37_000], 1):
+        seen[r.source] += 1
+        assert all(abs(seen[s] - w * t) < 2 <= mixing.BLOCK_ROWS for s, w in weights.items())
+
+
 def test_mix_keeps_every_document(spark):
     docs = spark.createDataFrame([(i, ("a", "b", None)[i % 7 % 3], "x") for i in range(500)] + [(7, "a", "x")], "doc_id long, source string, _at string")
     mixed = mixing.mix_sources(docs, {"a": 0.7, "b": 0.3}).orderBy("position").collect()
