@@ -4,9 +4,10 @@ A word pair that other documents know too scores by its count over its first
 word's count.  A pair of one document alone says nothing about the language: it
 backs off to the frequency of its second word, times ALPHA.
 
-Counts cover all documents.  Pairs meet their counts in a join by hash.  Pairs of
-two very common words could fill a single task there; there are few of them, so
-their counts travel to the documents instead.
+Counts are exact and cover all documents.  Equal pairs of all documents meet by
+hash.  Pairs of two very common words could fill a single task there; there are
+few of them, so their counts travel to the documents instead.  So do the counts
+of all but the rarest words, which are joined from the table of word counts.
 """
 
 from __future__ import annotations
@@ -15,22 +16,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.llm.texts import word_hashes
 from lapsewise.session import checkpoint_root, scratch_path
 
 ALPHA = 0.4
-#: Words rarer than this share of all words score as if they had it; so at most 10^6 words are listed.
-FLOOR = 1e-6
+#: The counts of words from this share on travel to the documents, at most 10^6 of them; those of rarer words are joined.
+LISTED = 1e-6
 #: Words from this share on are very common; there are at most 1000 of them.
 COMMON = 1e-3
-#: Log frequencies travel in steps of 1 / STEP.
-STEP = 16
-
-#: Lower bits of the keys of rows that hold a text's direct score or its number of words; no two levels make them.
-DIRECT, WORDS = 0xFFFF, 0xFFFE
+#: Set in the hashes that stand for the counts of rarer words, which makes them negative.
+RARE = np.int64(-(2**63))
 #: Stands before the first word of each text.
 START = np.int64(0)
 
@@ -61,17 +59,28 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pair_counter(common: np.ndarray) -> Callable:
-    """Counts pairs of common words; a pair is numbered by the two words' places in ``common``."""
+    """Counts pairs of common words; a pair is numbered by the two words' places in ``common``.
+
+    ``texts`` is 1 for a pair of a single text, and more for any other.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(common) ** 2, np.int64)
+        seen, texts = np.zeros((2, len(common) ** 2), np.int64)
+        first = np.zeros(len(seen), np.int64)
+        last = np.zeros(len(seen), np.int64)
         for batch in batches:
             words, sizes = _flat(batch.column(0))
             a, b = _find(common, _before(words, sizes)), _find(common, words)
             both = (a >= 0) & (b >= 0)
-            seen += np.bincount(a[both] * len(common) + b[both], minlength=len(seen))
+            pair, text = a[both] * len(common) + b[both], np.repeat(np.arange(len(sizes)), sizes)[both]
+            found = np.bincount(pair, minlength=len(seen))
+            # Of several values for one place the last one stays.
+            last[pair] = text
+            first[pair[::-1]] = text[::-1]
+            seen += found
+            texts += (found > 0) * (1 + (first != last))
         at = np.flatnonzero(seen)
-        yield _table(at, seen[at])
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(seen[at]), pa.array(texts[at])], ["key", "n", "texts"])
 
     return count
 
@@ -84,14 +93,19 @@ def _find(known: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(known[at] == words, at, -1)
 
 
-def _scorer(known: np.ndarray, levels: np.ndarray, common: np.ndarray, pairs: np.ndarray) -> Callable:
-    """Turns texts into rows (key, n) for the join.
+def _scorer(known: np.ndarray, counts: np.ndarray, common: np.ndarray, pairs: np.ndarray) -> Callable:
+    """Turns texts into rows (key, x, y, n), one for each different pair of a text.
 
-    A key's upper 48 bits are the pair's hash, the lower ones the levels (log
-    frequencies) of its words.  Each text also gets two rows of its own, marked in
-    the lower bits: the sum of its common pairs' scores and its number of words.
+    ``key`` is the pair's hash and ``n`` its count in the text; ``x`` and ``y``
+    are the counts of its two words, or the hashes of rare ones with RARE set.
+    Each text also gets a row of its own, with 0 as ``y``: its number of words
+    (``x``) and the sum of its common pairs' scores (``n``).
     """
 
+    def count_of(words: np.ndarray) -> np.ndarray:
+        at = _find(known, words)
+        return np.where(at >= 0, np.append(counts, 0)[at], words | RARE)
+
     def rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             words, sizes = _flat(batch)
@@ -100,24 +114,22 @@ def _scorer(known: np.ndarray, levels: np.ndarray, common: np.ndarray, pairs: np
             both = (a >= 0) & (b >= 0)
             text = np.repeat(np.arange(len(sizes)), sizes)
             direct = np.bincount(text[both], pairs[a[both], b[both]], len(sizes))
-            level = lambda w: np.append(levels, np.round(-np.log(FLOOR) * STEP))[_find(known, w)].astype(np.uint64)
             x, y, owner = before[~both], words[~both], text[~both]
             mixed = (x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ y.view(np.uint64)
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-            key = (mixed & ~np.uint64(0xFFFF)) | level(x) << np.uint64(8) | level(y)
+            key = ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
             order = np.lexsort((key, owner))
             key, owner = key[order], owner[order]
             new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])])) if len(key) else np.zeros(0, int)
-            counts = np.diff(np.append(new, len(key)))
-            per_text = np.bincount(owner[new], minlength=len(sizes))
-            ends = np.cumsum(per_text)
-            own = np.arange(len(sizes)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) & ~np.uint64(0xFFFF)
-            twice = np.repeat(ends, 2)
-            keys = np.insert(key[new], twice, np.column_stack([own | np.uint64(DIRECT), own | np.uint64(WORDS)]).ravel()).view(np.int64)
-            n = np.insert(counts.astype(np.float64), twice, np.column_stack([direct, sizes]).ravel())
-            offsets = np.concatenate([[0], ends + 2 * np.arange(1, len(sizes) + 1)]).astype(np.int32)
-            fields = pa.StructArray.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-            yield pa.ListArray.from_arrays(pa.array(offsets), fields)
+            ends = np.cumsum(np.bincount(owner[new], minlength=len(sizes)))
+            own = (np.arange(len(sizes)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+            fields = {
+                "key": np.insert(key[new], ends, own),
+                "x": np.insert(count_of(x[order[new]]), ends, sizes),
+                "y": np.insert(count_of(y[order[new]]), ends, 0),
+                "n": np.insert(np.diff(np.append(new, len(key))).astype(np.float64), ends, direct),
+            }
+            offsets = np.concatenate([[0], ends + np.arange(1, len(sizes) + 1)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(v) for v in fields.values()], list(fields)))
 
     return rows
 
@@ -132,34 +144,49 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    texts = docs.select(docs[id_col].alias("id"), word_hashes(docs[text_col]).alias("words"))
+    texts = docs.filter(docs[id_col].isNotNull()).select(docs[id_col].alias("id"), word_hashes(docs[text_col]).alias("words"))
     words_at = scratch_path(spark, "word-counts")
     texts.select("words").mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(words_at)
     counts = spark.read.parquet(words_at)
     total = max(1, counts.filter(F.col("key") != int(START)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    listed = counts.filter(F.col("n") >= FLOOR * total).orderBy("key").toArrow()
+    listed = counts.filter(F.col("n") >= LISTED * total).orderBy("key").toArrow()
     known, n = listed["key"].to_numpy(), listed["n"].to_numpy()
-    levels = np.round(-np.log(np.minimum(n / total, 1.0)) * STEP)
-    common = known[n >= COMMON * total]
-    paired = texts.select("words").mapInArrow(_pair_counter(common), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    often = n >= COMMON * total
+    common = known[often]
+    paired = texts.select("words").mapInArrow(_pair_counter(common), "key long, n long, texts long")
+    paired = paired.groupBy("key").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")).toArrow()
+    at = paired["key"].to_numpy()
     pairs = np.zeros(len(common) ** 2)
-    pairs[paired["key"].to_numpy()] = paired["n"].to_numpy()
-    with np.errstate(divide="ignore"):
-        pairs = np.log(pairs.reshape(len(common), -1) / n[n >= COMMON * total][:, None])
-
-    keyed = F.arrow_udf(_scorer(known, levels, common, pairs), "array<struct<key: long, n: double>>")
-    rows = texts.select("id", F.explode(keyed("words")).alias("r")).select("id", "r.key", "r.n")
-    # Both uses below read the same exchange, for which their filters must be the same.
-    rows = rows.filter("id is not null and key is not null").repartition("key")
-    shared = rows.groupBy("key").agg(F.sum("n").alias("count"), F.min("id").alias("a"), F.max("id").alias("b")).filter("a != b").select("key", "count")
-    low = lambda shift: F.shiftright("key", shift).bitwiseAND(0xFF) / F.lit(-float(STEP))
-    seen = F.least(F.log("count") - F.lit(float(np.log(total))) - low(8), F.lit(0.0))
-    alone = F.lit(float(np.log(ALPHA))) + low(0)
-    mark = F.col("key").bitwiseAND(0xFFFF)
-    value = F.when(mark == DIRECT, F.col("n")).when(mark != WORDS, F.col("n") * F.when(F.col("count").isNull(), alone).otherwise(seen))
+    if len(at):
+        pairs[at] = np.log(paired["n"].to_numpy() / n[often][at // len(common)])
+
+    pairs = pairs.reshape(len(common), len(common))
+    keyed = F.arrow_udf(_scorer(known, n, common, pairs), "array<struct<key: long, x: long, y: long, n: double>>")
+    rows = texts.select("id", F.explode(keyed("words")).alias("r")).select("id", "r.key", "r.x", "r.y", "r.n")
+    same = Window.partitionBy("key")
+    met = rows.select("id", "x", "y", "n", F.sum("n").over(same).alias("count"), (F.min("id").over(same) != F.max("id").over(same)).alias("shared"))
+    # A shared pair's score is log(count) - log(x), any other's log(ALPHA / total) + log(y).
+    own = F.col("y") == 0
+    word = F.when(own, 1).when(F.col("shared"), F.col("x")).otherwise(F.col("y"))
+    times = F.when(own, 0.0).when(F.col("shared"), -F.col("n")).otherwise(F.col("n"))
+    fixed = F.when(own, F.col("n")).when(F.col("shared"), F.col("n") * F.log("count")).otherwise(F.col("n") * float(np.log(ALPHA / total)))
+    parts = (
+        met.select("id", word.alias("word"), times.alias("times"), fixed.alias("fixed"), F.when(own, F.col("x")).alias("n_words"))
+        .select(
+            "id",
+            # What needs no rare word's count is spread by id, under numbers that no rare word has.
+            F.when(F.col("word") < 0, F.col("word")).otherwise(F.xxhash64("id").bitwiseAND(2**63 - 1)).alias("word"),
+            F.when(F.col("word") < 0, F.col("times")).otherwise(0.0).alias("times"),
+            (F.col("fixed") + F.when(F.col("word") < 0, 0.0).otherwise(F.col("times") * F.log("word"))).alias("fixed"),
+            "n_words",
+        )
+        .groupBy("id", "word")
+        .agg(*[F.sum(c).alias(c) for c in ("times", "fixed", "n_words")])
+    )
+    rare = counts.filter(F.col("n") < LISTED * total).select(F.col("key").bitwiseOR(F.lit(int(RARE))).alias("word"), F.log("n").alias("log_n"))
     return (
-        rows.join(shared.hint("shuffle_hash"), "key", "left")
+        parts.join(rare, "word", "left")
         .groupBy("id")
-        .agg(F.sum(F.when(mark == WORDS, F.col("n"))).cast("long").alias("n_words"), F.sum(value).alias("log_score"))
+        .agg(F.sum("n_words").alias("n_words"), F.sum(F.col("fixed") + F.col("times") * F.coalesce("log_n", F.lit(0.0))).alias("log_score"))
         .select(F.col("id").alias(id_col), "n_words", "log_score", F.exp(-F.col("log_score") / F.nullif("n_words", F.lit(0))).alias("perplexity"))
     )
