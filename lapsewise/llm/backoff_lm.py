@@ -158,7 +158,8 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     at = paired["key"].to_numpy()
     pairs = np.zeros(len(common) ** 2)
     if len(at):
-        pairs[at] = np.log(paired["n"].to_numpy() / n[often][at // len(common)])
+        first, second = n[often][at // len(common)], n[often][at % len(common)]
+        pairs[at] = np.log(np.where(paired["texts"].to_numpy() > 1, paired["n"].to_numpy() / first, ALPHA * second / total))
 
     pairs = pairs.reshape(len(common), len(common))
     keyed = F.arrow_udf(_scorer(known, n, common, pairs), "array<struct<key: long, x: long, y: long, n: double>>")

@@ -59,13 +59,25 @@ def test_quality_filter_cleans_lines(docs):
     assert line_quality.filter_documents(docs.limit(0)).columns == docs.columns
 
 
-def test_backoff_scores_follow_the_definition(spark):
-    rows = [(1, "a b a b"), (2, "a b c"), (3, None), (4, "z")]
-    got = {r.doc_id: r for r in backoff_lm.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    # Every word of so small a corpus is very common, so all pairs score by their counts.
-    first, ab, ba, bc = np.log([2 / 3, 1, 1 / 3, 1 / 3])
-    assert got[1].log_score == pytest.approx(first + ab + ba + ab) and got[2].log_score == pytest.approx(first + ab + bc)
-    assert (got[3].n_words, got[3].log_score, got[3].perplexity) == (0, 0, None) and got[4].log_score == pytest.approx(np.log(1 / 3))
+def backoff_scores(texts: dict[int, str]) -> dict[int, float]:
+    words = {i: t.split() for i, t in texts.items()}
+    pairs = {i: list(zip([None, *w], w)) for i, w in words.items()}
+    single, double = Counter(x for w in words.values() for x in w), Counter(x for p in pairs.values() for x in p)
+    single[None] = sum(map(bool, words.values()))
+    total, spread = sum(map(len, words.values())), Counter(x for p in pairs.values() for x in set(p))
+    value = lambda x, y: double[x, y] / single[x] if spread[x, y] > 1 else backoff_lm.ALPHA * single[y] / total
+    return {i: sum(np.log(value(*x)) for x in p) for i, p in pairs.items()}
+
+
+@pytest.mark.parametrize(("common", "listed"), [(1e-3, 1e-6), (0.02, 0.002), (0.9, 0.8)])
+def test_backoff_scores_follow_the_definition(spark, monkeypatch, common, listed):
+    monkeypatch.setattr(backoff_lm, "COMMON", common)
+    monkeypatch.setattr(backoff_lm, "LISTED", listed)
+    pick = random.Random(6)
+    texts = {i: " ".join(str(int(pick.paretovariate(0.6))) for _ in range(100)) for i in range(40)} | {40: "", 41: "once", 42: "1 1 1"}
+    got = {r.doc_id: r for r in backoff_lm.score(spark.createDataFrame([*texts.items(), (43, None)], "doc_id long, text string")).collect()}
+    assert {i: got[i].log_score for i in texts} == pytest.approx(backoff_scores(texts))
+    assert (got[43].n_words, got[43].log_score, got[43].perplexity) == (0, 0, None) and got[42].n_words == 3
 
 
 def test_spans_equal_plain_patterns():
