@@ -28,6 +28,8 @@ BOILERPLATE = (
     r"all rights reserved|copyright \(c\)|©|licensed under|terms of (use|service)|privacy policy|cookie|"
     r"enable javascript|click here|sign (in|up) |log in to|subscribe to|share this|read more$"
 )
+#: Most words of a line for each such phrase in it that still make it page furniture; longer lines only mention one.
+PHRASE_WORDS = 20
 
 
 def line_passes(line: Column) -> Column:
@@ -35,7 +37,8 @@ def line_passes(line: Column) -> Column:
 
     It fails on any of these: as many menu marks as every fourth word or more
     (three at least); debris marks on a tenth of its characters; doubled
-    exclamation marks on every fourth word; a phrase of page furniture.
+    exclamation marks on every fourth word; a phrase of page furniture for
+    every PHRASE_WORDS words or fewer.
     Lines without words pass, since they remove nothing.
     """
     n_words = F.regexp_count(line, F.lit(WORD + "+"))
@@ -43,11 +46,12 @@ def line_passes(line: Column) -> Column:
     menu = size - F.length(F.translate(line, MENU_MARKS, ""))
     debris = size - F.length(F.translate(line, DEBRIS_MARKS, ""))
     shouts = F.regexp_count(line, F.lit(r"!!+"))
+    phrases = F.regexp_count(F.lower(line), F.lit(BOILERPLATE))
     return ~(
         ((menu >= 3) & (menu * 4 >= n_words))
         | ((debris >= 3) & (debris * 10 >= size))
         | ((shouts >= 2) & (shouts * 4 >= n_words))
-        | F.lower(line).rlike(BOILERPLATE)
+        | ((phrases >= 1) & (phrases * PHRASE_WORDS >= n_words))
     )
 
 

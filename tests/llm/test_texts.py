@@ -59,6 +59,13 @@ def test_quality_filter_cleans_lines(docs):
     assert line_quality.filter_documents(docs.limit(0)).columns == docs.columns
 
 
+def test_long_lines_may_mention_page_furniture(spark):
+    article, recipe = prose(400, 60) + " The privacy policy. " + prose(400, 61), "\n".join(f"{prose(15, k)} Cookie dough {prose(15, k + 30)}" for k in range(9))
+    texts = [article, recipe, prose(60, 62) + "\nWe use cookies. Read our privacy policy."]
+    kept = {r.doc_id: r.text for r in line_quality.filter_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert kept == {0: article, 1: recipe, 2: prose(60, 62)}
+
+
 def backoff_scores(texts: dict[int, str]) -> dict[int, float]:
     words = {i: t.split() for i, t in texts.items()}
     pairs = {i: list(zip([None, *w], w)) for i, w in words.items()}
