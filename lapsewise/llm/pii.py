@@ -23,7 +23,8 @@ SPAN = "struct<kind: string, start: int, end: int>"
 SCHEMES = ("http://", "https://", "ftp://", "HTTP://", "HTTPS://", "FTP://")
 #: Words before an account number or a credential, in lower case; matched in any of three spellings.
 ACCOUNT_CUES = ("iban", "account")
-SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key")
+SECRET_CUES = ("token", "secret", "api_key", "apikey", "api-key", "access_key")
+PASSWORD_CUES = ("password", "passwd")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -32,7 +33,12 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _GROUP = re.compile(r"[0-9]+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"[^A-Za-z0-9]{0,3}(?:[A-Za-z]{2,8}[^A-Za-z0-9]{1,3})?([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
-_SECRET = re.compile(r"[\x20\t]?[:=][\x20\t]?[\"']?([A-Za-z0-9_+/=.-]{16,})")
+#: Between a cue, which may be a quoted key, and its value.
+_ASSIGN = r"[\"']?[\x20\t]?[:=][\x20\t]?[\"']?"
+_LONG = r"([A-Za-z0-9_+/=.-]{16,})"
+_SECRET = re.compile(_ASSIGN + _LONG)
+#: People choose shorter passwords, told from plain words by a digit or sign among the letters; a full stop or bracket at the end is the sentence's.
+_PASSWORD = re.compile(_ASSIGN + r"(?:(?=[^\s\"'<>,;]{0,63}[A-Za-z])(?=[^\s\"'<>,;]{0,63}[^\sA-Za-z\"'<>,;.:)])([^\s\"'<>,;]{7,}[^\s\"'<>,;.:)])|" + _LONG + ")")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 
 
@@ -62,7 +68,7 @@ def build_automaton() -> ahocorasick.Automaton:
         found.add_word(anchor, ("digit", 1))
     found.add_word("@", ("at", 1))
     found.add_word("+", ("plus", 1))
-    for kind, cues in (("scheme", SCHEMES), ("account", ACCOUNT_CUES), ("secret", SECRET_CUES)):
+    for kind, cues in (("scheme", SCHEMES), ("account", ACCOUNT_CUES), ("secret", SECRET_CUES), ("password", PASSWORD_CUES)):
         for cue in cues:
             for spelling in {cue, cue.upper(), cue.capitalize()} if kind != "scheme" else {cue}:
                 found.add_word(spelling, (kind, len(spelling)))
@@ -116,7 +122,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
                     if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
                         spans.append(("phone", at, m.end()))
         else:
-            kind, pattern = {"scheme": ("login", _LOGIN), "account": ("account", _IBAN), "secret": ("secret", _SECRET)}[anchor]
+            kind, pattern = {"scheme": ("login", _LOGIN), "account": ("account", _IBAN), "secret": ("secret", _SECRET), "password": ("secret", _PASSWORD)}[anchor]
             m = pattern.match(text, last + 1) if last + 1 >= read[kind] else None
             if m:
                 start, end = m.span(m.lastindex or 0)

@@ -107,6 +107,18 @@ def test_spans_equal_plain_patterns():
         assert [(a, pii.KINDS.index(k), b) for k, a, b in pii.find_spans(text, automaton) if k in patterns] == plain
 
 
+def test_secrets_in_usual_forms():
+    # All credentials here are made up for the test.
+    found = {
+        '{"api_key": "Zx81Qp04Lm77Tr29"}': "Zx81Qp04Lm77Tr29", "'token' : 'abcdefghij0123456789'": "abcdefghij0123456789",
+        "password: sunny-42day.": "sunny-42day", '{"password": "Tr0ub4dor&3", "a": 1}': "Tr0ub4dor&3", "PASSWD=9lives!": None,
+        "Passwd=19lives!x": "19lives!x", "password=jo.doe77": "jo.doe77", "password: required.": None, "password = abcdefghijklmnopqrst": "abcdefghijklmnopqrst", "token = short1234": None,
+    }
+    automaton = pii.build_automaton()
+    for text, secret in found.items():
+        assert [text[a:b] for kind, a, b in pii.find_spans(text, automaton) if kind == "secret"] == ([secret] if secret else []), text
+
+
 def test_redaction(docs):
     masked = {r.doc_id: r.text for r in pii.redact(docs).collect()}
     assert masked[12] == "mail <email> or <phone>, card <card>, host <ip>"
