@@ -8,7 +8,7 @@ a reader can skip files by the minimum and maximum of any of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.operators.ranking import global_positions
@@ -17,9 +17,18 @@ from lapsewise.operators.ranking import global_positions
 BITS = 4
 
 
-def text_rank(value: Column) -> Column:
-    """A number that orders strings as their first seven bytes do."""
-    return F.conv(F.hex(F.rpad(F.substring(F.encode(value, "utf-8"), 1, 7), 7, b"\x00")), 16, 10).cast("long")
+def text_cuts(rows: DataFrame, name: str, cells: int) -> list[str]:
+    """The strings at which a text column is cut into ``cells`` parts of about equal row counts.
+
+    Whole strings are compared.  They are counted first, so the running total
+    has one row for each different string.
+    """
+    sizes = rows.filter(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("_n"))
+    order = Window.orderBy(name)
+    middle = F.sum("_n").over(order) - F.col("_n") / 2
+    parts = sizes.select(name, F.floor(middle * cells / F.sum("_n").over(Window.partitionBy())).alias("_part"))
+    # The first string of each part but the lowest is a cut, so there are fewer cuts than parts.
+    return [r[0] for r in parts.withColumn("_last", F.lag("_part", 1, 0).over(order)).filter("_part > _last").select(name).collect()]
 
 
 def curve(spark: SparkSession, dims: int, bits: int = BITS) -> DataFrame:
@@ -55,13 +64,16 @@ def curve(spark: SparkSession, dims: int, bits: int = BITS) -> DataFrame:
 
 
 def quantise(rows: DataFrame, dims: list[str], bits: int = BITS) -> Column:
-    """The cell code of a row: for each numeric column its quantile among 2**bits.
+    """The cell code of a row: for each numeric or text column its quantile among 2**bits.
 
     The cut points, at most 2**bits - 1 for each dimension, are the only values
     that reach the driver.  NULL counts as the lowest value.
     """
     share = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.select(*[F.percentile_approx(d, share).alias(d) for d in dims]).first()
+    text = [d for d in dims if dict(rows.dtypes)[d] == "string"]
+    cuts = {d: text_cuts(rows, d, 1 << bits) for d in text}
+    if len(text) < len(dims):
+        cuts |= rows.select(*[F.percentile_approx(d, share).alias(d) for d in dims if d not in text]).first().asDict()
     cell = F.lit(0).cast("long")
     for d in dims:
         above = F.lit(0)
@@ -76,23 +88,24 @@ def assign_shards(
 ) -> DataFrame:
     """Gives each row a shard; row counts of shards differ by one at most.
 
-    ``dims`` names numeric expressions over ``docs``.  Rows of one cell follow
+    ``dims`` names numeric or text expressions over ``docs``.  Rows of one cell follow
     each other by text, so equal texts with equal metadata stay together, then
     by id.  Returns the id, ``size`` (UTF-8 bytes of the text plus one; NULL has
     none), ``text_crc32``, ``curve_place``, ``shard`` and ``slot`` (from 0 in
     each shard).  Repeated rows each get a slot of their own.
     """
     names = [f"_dim{i}" for i in range(len(dims))]
+    kinds = docs.select(*[d.alias(n) for d, n in zip(dims.values(), names)]).dtypes
+    metadata = [(d if kind == "string" else d.cast("double")).alias(n) for d, (n, kind) in zip(dims.values(), kinds)]
     text = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(
         docs[id_col].alias(id_col),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "utf-8")).alias("text_crc32"),
         F.xxhash64(text).alias("_text"),
-        *[d.cast("double").alias(n) for d, n in zip(dims.values(), names)],
+        *metadata,
     )
-    metadata = docs.select(*[d.cast("double").alias(n) for d, n in zip(dims.values(), names)])
-    placed = rows.withColumn("_cell", quantise(metadata, names)).join(F.broadcast(curve(docs.sparkSession, len(dims))), "_cell")
+    placed = rows.withColumn("_cell", quantise(docs.select(*metadata), names)).join(F.broadcast(curve(docs.sparkSession, len(dims))), "_cell")
     placed = placed.select(id_col, "size", "text_crc32", "_text", F.col("_place").alias("curve_place"))
     order = [F.col("curve_place"), F.col("_text"), F.col(id_col)]
     at = global_positions(placed, order).withColumn("_at", F.col("_position") - 1)
@@ -107,7 +120,7 @@ def assign_shards(
 
 def document_dims(docs: DataFrame) -> dict[str, Column]:
     """The dimensions that readers of documents filter by: source, language and length."""
-    return {"source": text_rank(docs["source"]), "lang": text_rank(docs["lang"]), "n_chars": docs["n_chars"]}
+    return {"source": docs["source"], "lang": docs["lang"], "n_chars": docs["n_chars"]}
 
 
 def write_shards(docs: DataFrame, path: str, dims: dict[str, Column], shards: int = 16, id_col: str = "doc_id") -> None:

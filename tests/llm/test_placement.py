@@ -31,6 +31,15 @@ def test_shards_are_even_and_gapless(spark):
     assert hilbert_shards.assign_shards(docs.limit(0), hilbert_shards.document_dims(docs.limit(0))).count() == 0
 
 
+def test_shards_tell_long_source_names_apart(spark):
+    rows = [(i, "x", "en", f"https://example.org/{'abcd'[i % 4]}", 5) for i in range(64)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    placed = hilbert_shards.assign_shards(docs, hilbert_shards.document_dims(docs), shards=4).collect()
+    assert len({(r.shard, r.doc_id % 4) for r in placed}) == 4
+    many = docs.selectExpr("doc_id", "text", "lang", "concat(source, doc_id % 16) as source", "n_chars")
+    assert hilbert_shards.assign_shards(many, hilbert_shards.document_dims(many)).count() == 64
+
+
 def test_schedule_stays_within_one_block(spark):
     rest = [0.5 * k / 190 for k in range(1, 20)]
     weights = {"big": 0.5} | {f"s{k}": w for k, w in enumerate(rest)}
