@@ -19,8 +19,11 @@ from lapsewise.llm import (
     mixing,
     order_minhash,
     pii,
+    resampling,
+    source_divergence,
     token_store,
     toxicity,
+    warc,
     word_bpe,
 )
 from lapsewise.llm.texts import read_documents
@@ -86,3 +89,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by models trained on the labelled ones."""
     docs = read_documents(spark, data_dir)
     return toxicity.score(docs, toxicity.train(docs, read_documents(spark, data_dir, "labels")))
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as web archives, and returns what the archives hold for each page."""
+    path = scratch_path(spark, "web-archive")
+    warc.write_archives(read_documents(spark, data_dir, "pages"), path)
+    found = warc.read_archives(spark, path, payloads=False).filter("problem IS NULL")
+    number = lambda c: warc.page_id(c).cast("long")
+    return found.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence.audit(read_documents(spark, data_dir))
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of the documents drawn for their likeness to the benchmark texts."""
+    return resampling.resample(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
