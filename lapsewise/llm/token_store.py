@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapsewise.llm.word_tables import ChunkTable, ragged_take
+from lapsewise.llm.word_tables import ChunkTable, ragged_take, slices
 from lapsewise.session import scratch_path
 
 #: Closes each document.
 END_ID = 0
 #: Words encoded in one call of the tokenizer.
-GROUP = 1000
+GROUP = 100
 
 #: The lengths of the four ids that a control byte stands for.
 LENGTHS = np.array([[(byte >> 2 * i & 3) + 1 for i in range(4)] for byte in range(256)], np.uint8)
@@ -64,33 +64,36 @@ class Encoder:
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.table = ChunkTable(self._encode, joint=" ")
+        vocab = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
+        # The vocabulary writes every byte as one letter.
+        self.token_bytes[list(vocab.values())] = list(map(len, vocab))
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([_WIDE, *special])
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text and all ids in order.
 
-        Words with one blank before them are encoded GROUP at a time, since the
-        library spends more on a call than on a word; the tokens' offsets tell
-        them apart again.
+        Texts with one blank before them and none behind are encoded GROUP at a time,
+        since the library spends more on a call than on a word.  No token reaches
+        across such a blank, and the lengths of the tokens tell the texts apart again.
         """
-        single = np.fromiter((t[:1] == " " and t[1:].split() == [t[1:]] for t in texts), bool, len(texts))
-        words = [texts[i] for i in np.flatnonzero(single)]
-        groups = [words[i : i + GROUP] for i in range(0, len(words), GROUP)]
-        sizes, parts = [], []
-        for group, found in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)):
-            ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)))
-            starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-            sizes.append(np.bincount(np.searchsorted(ends, starts, side="right"), minlength=len(group)))
-            parts.append(np.array(found.ids, np.int32))
-        rest = [texts[i] for i in np.flatnonzero(~single)]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-        order = np.argsort(np.concatenate([np.flatnonzero(single), np.flatnonzero(~single)]))
-        counts = np.concatenate([*sizes, np.fromiter(map(len, ids), np.int64, len(ids))]).astype(np.int64)
-        flat = np.concatenate([*parts, np.fromiter(chain.from_iterable(ids), np.int32)])
+        joined = np.fromiter((len(t) > 1 and t[0] == " " and not (t[1].isspace() or t[-1].isspace()) for t in texts), bool, len(texts))
+        words = [texts[i] for i in np.flatnonzero(joined)]
+        flat = self._ids(["".join(words[i : i + GROUP]) for i in range(0, len(words), GROUP)])[1]
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())).to_numpy())
+        sizes = np.diff(np.searchsorted(np.cumsum(self.token_bytes[flat]), ends, side="right"), prepend=0)
+        rest_sizes, rest = self._ids([texts[i] for i in np.flatnonzero(~joined)])
+        order = np.argsort(np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)]))
+        counts, flat = np.concatenate([sizes, rest_sizes]), np.concatenate([flat, rest])
         starts = np.cumsum(counts) - counts
         return counts[order], ragged_take(starts[order], counts[order], flat)
 
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts that the library gets as they are."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter(chain.from_iterable(ids), np.int32)
+
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids one after the other; NULL counts as empty."""
         whole = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, self.whole), False).to_numpy(zero_copy_only=False))
@@ -128,7 +131,7 @@ def tokenize(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str =
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(spec)
-        for batch in batches:
+        for batch in slices(batches):
             counts, values = table.encode_texts(batch)
             ends = np.cumsum(counts)
             whole = np.insert(values, ends, END_ID).astype(f"<u{width}")

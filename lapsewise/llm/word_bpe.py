@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.llm.word_tables import ChunkTable, ragged_take
+from lapsewise.llm.word_tables import ChunkTable, ragged_take, slices
 
 _TABLES: dict[int, ChunkTable] = {}
 
@@ -186,16 +187,41 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
+def _encoded(batches: Iterator[pa.Array], spec: str) -> Iterator[pa.Array]:
+    """Lists of the token ids of each text, in batches of bounded size."""
+    table = _table(spec)
+    for batch in slices(batches):
+        counts, values = table.encode_texts(batch)
+        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
+
+
+class TokenNames:
+    """Turns lists of ids back into text: the tokens joined by blanks."""
+
+    def __init__(self, spec: str):
+        data = json.loads(spec)
+        names = {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
+        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
+        self.known = self.names.is_valid().to_numpy(zero_copy_only=False)
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list; unknown ids are skipped and NULL stays NULL."""
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+        inside = (ids >= 0) & (ids < len(self.known))
+        inside[inside] = self.known[ids[inside]]
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        offsets = np.concatenate([[0], np.cumsum(inside)])[np.concatenate([[0], ends]).astype(np.int64)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self.names.take(pa.array(ids[inside]))), " ")
+        return pc.if_else(lists.is_valid(), texts, None)
+
+
 def encode(text: Column, spec: str) -> Column:
     """The token ids of each text as array<int>; NULL and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _table(spec)
-        for batch in batches:
-            counts, values = table.encode_texts(batch)
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
+        return _encoded(batches, spec)
 
     return ids(text)
 
@@ -205,22 +231,24 @@ def decode(ids: Column, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data = json.loads(spec)
-        names = {i: t for t, i in data["model"]["vocab"].items()} | {t["id"]: t["content"] for t in data["added_tokens"]}
-        for batch in batches:
-            yield pa.array((None if x is None else " ".join([names[i] for i in x if i in names]) for x in map(_ints, batch)), pa.string())
+        return map(TokenNames(spec), batches)
 
     return texts(ids)
 
 
-def _ints(ids: pa.ListScalar) -> list[int] | None:
-    return None if ids.values is None else ids.values.to_numpy(zero_copy_only=False).tolist()
+def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's id, token ids and the text that they decode to; one row for each input row.
 
+    Both come from one function, so that a task needs only one Python worker.
+    """
 
-def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's id, token ids and the text that they decode to; one row for each input row."""
-    encoded = docs.select(docs[id_col].alias(id_col), encode(F.coalesce(docs[text_col], F.lit("")), spec).alias("token_ids"))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), spec))
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = TokenNames(spec)
+        for ids in _encoded(batches, spec):
+            yield pa.StructArray.from_arrays([ids, names(ids)], ["token_ids", "decoded"])
+
+    return docs.select(docs[id_col].alias(id_col), both(F.coalesce(docs[text_col], F.lit(""))).alias("_t")).select(id_col, "_t.*")
 
 
 def token_digest(encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:

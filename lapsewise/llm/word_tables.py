@@ -7,18 +7,32 @@ ids of the chunks seen so far as flat arrays, and numpy gathers each text's ids.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Chunks that a table holds before it starts anew; about 150 bytes each.
-MAX_CHUNKS = 1_000_000
+#: Bytes of memory that a table may take before it drops chunks, and those of a chunk besides its text and ids.
+TABLE_BYTES, CHUNK_BYTES = 96 << 20, 160
+#: Bytes of text encoded at a time.
+SLICE_BYTES = 8 << 20
 #: Chunks gathered at a time.
 PIECE = 1 << 17
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts in runs of about SLICE_BYTES, so that memory doesn't grow with a batch."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(batch):
+            done = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def ragged_take(starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The concatenation of ``values[start:start + size]`` for each pair, built piece by piece to spare memory."""
     out = np.empty(int(sizes.sum()), values.dtype)
@@ -38,16 +52,32 @@ class ChunkTable:
 
     ``encode`` gives the ids of new chunks as their sizes and one flat array.
     ``joint`` is put before every chunk but a text's first: the blank itself for
-    tokenizers that keep it with the word behind it.
+    tokenizers that keep it with the word behind it.  A table that outgrows
+    TABLE_BYTES keeps only the chunks used most since it last did.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], joint: str = ""):
         self.encode, self.joint = encode, joint
-        self._reset()
-
-    def _reset(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.sizes, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.sizes, self.starts, self.uses, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.text_bytes = 0
+
+    def held_bytes(self) -> int:
+        """About how much memory the chunks take."""
+        return CHUNK_BYTES * len(self.numbers) + self.text_bytes + self.ids.nbytes
+
+    def _shrink(self) -> None:
+        """Keeps the most used chunks, up to a quarter of the bytes allowed."""
+        chunks = list(self.numbers)
+        order = np.argsort(-self.uses, kind="stable")
+        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        cost = np.cumsum((CHUNK_BYTES + lengths + 4 * self.sizes)[order])
+        keep = order[: np.searchsorted(cost, TABLE_BYTES // 4)]
+        self.numbers = {chunks[i]: n for n, i in enumerate(keep.tolist())}
+        self.ids = ragged_take(self.starts[keep], self.sizes[keep], self.ids)
+        self.sizes, self.uses = self.sizes[keep], np.zeros(len(keep), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.text_bytes = int(lengths[keep].sum())
 
     def _lookup(self, chunks: list[str]) -> np.ndarray:
         """The number of each chunk; new ones are encoded first."""
@@ -58,12 +88,14 @@ class ChunkTable:
             numbers.update(zip(fresh, range(len(self.sizes), len(self.sizes) + len(fresh))))
             self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids.astype(np.int32)])
             self.starts = np.cumsum(self.sizes) - self.sizes
+            self.uses = np.concatenate([self.uses, np.zeros(len(fresh), np.int64)])
+            self.text_bytes += sum(map(len, fresh))
         return np.fromiter(map(numbers.__getitem__, chunks), np.int64, len(chunks))
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids one after the other; NULL counts as empty."""
-        if len(self.numbers) > MAX_CHUNKS:
-            self._reset()
+        if self.held_bytes() > TABLE_BYTES:
+            self._shrink()
         if not len(texts):
             return np.zeros(0, np.int64), np.zeros(0, np.int32)
         parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
@@ -76,6 +108,7 @@ class ChunkTable:
         if joint:
             first = ends - counts
             at[first] = self._lookup(flat.take(pa.array(first)).to_pylist())
+        self.uses += np.bincount(at, minlength=len(self.uses))
         sizes = self.sizes[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
         return total[ends] - total[ends - counts], ragged_take(self.starts[at], sizes, self.ids)
