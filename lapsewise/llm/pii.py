@@ -91,7 +91,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
                 m = _IP.match(text, at)
                 if m:
                     read["ip"] = m.end()
-                    if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+                    if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
                         spans.append(("ip", at, m.end()))
                 else:
                     read["ip"] = _run_end(text, at)
