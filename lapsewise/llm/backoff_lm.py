@@ -140,7 +140,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     ``log_score`` is the sum of the natural logarithms of the word scores,
     ``perplexity`` the inverse of their geometric mean.  A text without words,
     NULL included, scores 0 and has no perplexity.  Ids must be unique: rows that
-    share one are scored as one document.
+    share one are scored as one document, and rows without one are left out.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)

@@ -226,7 +226,16 @@ def _blocks(copies: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each class, that with the smallest id; columns stay as they are."""
-    classes = near_duplicates(docs, id_col, text_col)
-    first = classes.filter(F.col(id_col) == F.col("class_id")).select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(first, docs[id_col] == first["_kept"], "left_semi")
+    """One document of each class, that with the smallest id; columns stay as they are.
+
+    Where ids repeat or are NULL, rows go by a hash of id and text instead, so that
+    no text is lost with another that shares its id; any one of a class then stays.
+    """
+    unsure = docs.groupBy(docs[id_col].alias("id")).count().filter("count > 1 OR id IS NULL")
+    if unsure.isEmpty():
+        classes = near_duplicates(docs, id_col, text_col)
+        first = classes.filter(F.col(id_col) == F.col("class_id")).select(F.col(id_col).alias("_kept")).distinct()
+        return docs.join(first, docs[id_col] == first["_kept"], "left_semi")
+    hashed = docs.withColumn("_own", F.xxhash64(docs[id_col], docs[text_col]))
+    first = near_duplicates(hashed, "_own", text_col).filter("_own = class_id").select(F.col("_own").alias("_kept")).distinct()
+    return hashed.join(first, hashed["_own"] == first["_kept"], "left_semi").dropDuplicates(["_own"]).drop("_own")

@@ -9,10 +9,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lapsewise.llm import backoff_lm, line_quality, order_minhash, pii, token_store, toxicity, word_bpe
+from lapsewise.llm import backoff_lm, line_quality, order_minhash, pii, token_store, toxicity, word_bpe, word_tables
 from lapsewise.session import scratch_path
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -156,6 +157,40 @@ def test_pair_index_equals_the_tokenizer(docs):
         assert r.token_ids == ids and r.decoded == plain.decode(ids, skip_special_tokens=False)
 
 
+def test_encoders_stay_within_their_memory(monkeypatch):
+    """Tables shrink within one large batch, and the ids stay those of the library."""
+    monkeypatch.setattr(word_tables, "TABLE_BYTES", 200_000)
+    monkeypatch.setattr(word_tables, "SLICE_BYTES", 20_000)
+    texts = [prose(900, i) for i in range(60)] + [None, "", "a  b\n c", " x", "x ", prose(9000, 99)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        spec = word_bpe.read_spec(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        encoder = token_store.Encoder(spec) if name.startswith("byte") else word_tables.ChunkTable(word_bpe.ChunkEncoder(spec))
+        table = getattr(encoder, "table", encoder)
+        found, held = [], []
+        for part in word_tables.slices([pa.array(texts)]):
+            sizes, ids = encoder.encode_texts(part)
+            found += [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])]
+            held.append(table.held_bytes())
+        assert found == [e.ids for e in Tokenizer.from_str(spec).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        # A slice adds its own chunks before the table is looked at again; the last text is longer than a slice.
+        assert len(held) > 15 and max(held[:-1]) < 200_000 + 20_000 * 50
+
+
+def test_long_numbers_are_no_addresses():
+    automaton = pii.build_automaton()
+    zeros = "0" * 5000
+    assert pii.find_spans(f"{zeros}.0.0.0", automaton)[0] == ("ip", 0, 5006)
+    assert not [s for s in pii.find_spans(f"{'9' * 5000}.0.0.0", automaton) if s[0] == "ip"]
+
+
+def test_texts_that_share_an_id_are_kept(spark):
+    a, b, c = prose(80, 50), prose(80, 51), prose(80, 52)
+    rows = [(0, a), (1, a), (1, b), (2, c), (2, c), (None, None)]
+    kept = order_minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((r["text"] for r in kept.collect()), key=str) == sorted([a, b, c, None], key=str)
+
+
 def test_near_duplicates_and_odd_rows(docs):
     classes = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(docs).collect()}
     assert classes[5] == classes[6] == classes[7] == 5
