@@ -27,15 +27,6 @@ FILTER_TO_MINIMUM_SQL = _P + """
 , c AS (SELECT p.investor_id, p.month_date, p.tenure_months, min(p.month_date) OVER (PARTITION BY p.investor_id) AS cohort_month FROM p)
 SELECT cohort_month, investor_id, month_date, tenure_months FROM c WHERE cohort_month = (SELECT min(cohort_month) FROM c)"""
 
-_ACTIVE = """
-, coh AS (SELECT investor_id, min(month_date) AS cohort_month FROM p GROUP BY investor_id)
-SELECT c.cohort_month, p.tenure_months, count(DISTINCT p.investor_id) AS active_investors,
-       (SELECT count(*) FROM coh c2 WHERE c2.cohort_month = c.cohort_month) AS total_cohort_investors
-FROM p JOIN coh c USING (investor_id) GROUP BY c.cohort_month, p.tenure_months"""
-
-CHAINED_CTES_SQL = _P + _ACTIVE
-ATTACH_COHORT_SIZE_SQL = _P + _ACTIVE
-
 GROUP_COUNT_SQL = _P + "SELECT sebi_category, count(*) AS rows FROM p GROUP BY sebi_category"
 
 CONDITIONAL_SUM_SQL = _P + """
@@ -117,8 +108,6 @@ PRIMITIVES_SQL = {
     "lapse_rows": LAPSE_ROWS_SQL,
     "having_min_count": HAVING_MIN_COUNT_SQL,
     "filter_to_minimum": FILTER_TO_MINIMUM_SQL,
-    "chained_ctes": CHAINED_CTES_SQL,
-    "attach_cohort_size": ATTACH_COHORT_SIZE_SQL,
     "group_count": GROUP_COUNT_SQL,
     "conditional_sum": CONDITIONAL_SUM_SQL,
     "collapse_to_investor": COLLAPSE_TO_INVESTOR_SQL,
