@@ -10,6 +10,7 @@ the number of investors.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.exprs import MISSED, PAID
 from lapsewise.operators.common import INVESTOR, MONTH, with_miss_runs
 from lapsewise.operators.lapses import label_lapses
+from lapsewise.session import scratch_path
 
 NUMERIC_FEATURES = (
     "rows_so_far",
@@ -103,6 +105,68 @@ def risk_labels(panel: DataFrame, cutoff: dt.date, horizon_end: dt.date, k: int
     )
 
 
+def area_under_curve(scored: DataFrame, by: str, value: str) -> DataFrame:
+    """Per ``by``: the exact area under the ROC curve of ``value`` for telling label 1 from 0 (``area``).
+
+    Tied pairs count half.  Rows are first counted per distinct value, and the
+    running sums go over these counts: the values must be few, as counts of months
+    or scores of a few decimals are.  NULL if either label is missing.
+    """
+    counts = scored.groupBy(by, value).agg(F.count_if(F.col("label") == 1).alias("yes"), F.count_if(F.col("label") == 0).alias("no"))
+    below = F.sum("no").over(Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1))
+    won = F.col("yes") * (F.coalesce(below, F.lit(0)) + F.col("no") / 2)
+    pairs = F.sum("yes") * F.sum("no")
+    return counts.withColumn("_won", won).groupBy(by).agg(F.when(pairs > 0, F.sum("_won") / pairs).alias("area"))
+
+
+def add_months(day: dt.date, months: int) -> dt.date:
+    """The first day of the month that comes so many months after a day's own."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return dt.date(year, month + 1, 1)
+
+
+def risk_score_backtest(panel: DataFrame, cutoffs: tuple[dt.date, ...], horizon: int = 6, lookbacks: tuple[int, ...] = (6, 9, 12)) -> DataFrame:
+    """How well a risk score would have found coming lapses at past dates, beside the missed-payment count.
+
+    At each cutoff a model is trained anew on snapshots of ``lookbacks`` months
+    before, whose following ``horizon`` months had passed by then, and scores the
+    investors with a row at the cutoff and no lapse yet.  Snapshots hold only rows up
+    to their month, and each is made once for all cutoffs that use it.  Scores have
+    four decimals.
+    """
+    if min(lookbacks) < horizon:
+        raise ValueError("a snapshot can only teach what had happened by the cutoff")
+    spark = panel.sparkSession
+    path = scratch_path(spark, "risk-backtest")
+    columns = (INVESTOR, MONTH, "payment_status", "sip_amount", "sebi_category", "city_tier")
+    lapse = label_lapses(panel).groupBy(INVESTOR).agg(F.max("discontinuation_date").alias("lapse"))
+    lapse.write.parquet(f"{path}/lapses")
+    panel.select(*columns).repartition(INVESTOR).write.parquet(f"{path}/panel")
+    panel, lapse = spark.read.parquet(f"{path}/panel"), spark.read.parquet(f"{path}/lapses")
+
+    snapshots = {add_months(c, -back) for c in cutoffs for back in (0, *lookbacks)}
+    for day in sorted(snapshots):
+        coming = F.coalesce(F.col("lapse") <= F.lit(add_months(day, horizon)), F.lit(False)).cast("double")
+        known = risk_features(panel, day).join(lapse, INVESTOR).filter(F.col("lapse").isNull() | (F.col("lapse") > F.lit(day)))
+        known.withColumn("label", coming).drop("lapse").write.parquet(f"{path}/snapshots/day={day}")
+
+    at = lambda *days: spark.read.parquet(*[f"{path}/snapshots/day={d}" for d in days])
+    parts = []
+    for cutoff in cutoffs:
+        past, now = at(*[add_months(cutoff, -back) for back in lookbacks]), at(cutoff)
+        both = past.agg(F.count_distinct("label")).first()[0] == 2
+        chance = vector_to_array("probability")[1]
+        scored = risk_pipeline().fit(past).transform(now).withColumn("score", F.round(chance, 4)) if both else now.withColumn("score", F.lit(0.0))
+        parts.append(scored.select(F.lit(cutoff).alias("cutoff_month"), "label", "total_missed", "score"))
+    scored = reduce(DataFrame.union, parts)
+    scored.write.parquet(f"{path}/scores")
+    scored = spark.read.parquet(f"{path}/scores")
+    sizes = scored.groupBy("cutoff_month").agg(F.count("*").alias("scored_investors"), F.count_if(F.col("label") == 1).alias("lapsed_investors"))
+    months = spark.createDataFrame([(c,) for c in cutoffs], "cutoff_month date")
+    areas = [area_under_curve(scored, "cutoff_month", c).withColumnRenamed("area", name) for c, name in (("total_missed", "missed_count_auc"), ("score", "score_auc"))]
+    return reduce(lambda a, b: a.join(b, "cutoff_month", "left"), [months, sizes, *areas]).fillna(0, ["scored_investors", "lapsed_investors"])
+
+
 def held_out_flag(digits: tuple[str, ...] = ("0", "1", "2")) -> F.Column:
     return F.substring(F.col(INVESTOR), -1, 1).isin(*digits)
 
