@@ -10,14 +10,15 @@ from lapsewise.schema import PANEL_COLUMNS
 from lapsewise.functions.exprs import is_missed
 
 
-def label_lapses(panel: DataFrame, k: int = 3, truncate: bool = True) -> DataFrame:
+def label_lapses(panel: DataFrame, k: int = 3, truncate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Applies the k-consecutive-miss lapse rule to each investor's history.
 
     The lapse row is the first row that completes ``k`` adjacent 'Missed' rows;
     a skipped calendar month does not break a run, a 'Paid' or NULL status does.
     ``tenure_months`` becomes the row position, ``discontinued`` is 1 on every
     row of a lapsing investor and ``discontinuation_date`` is the lapse month.
-    With ``truncate`` the rows after the lapse are dropped.  The registrar's own
+    With ``truncate`` the rows after the lapse are dropped.  ``keep`` names further
+    columns to carry along.  The registrar's own
     flag and date play no part.
 
     One ordered window pass counts the misses in the trailing ``k`` rows, and an
@@ -40,4 +41,4 @@ def label_lapses(panel: DataFrame, k: int = 3, truncate: bool = True) -> DataFra
         "discontinued": F.when(F.col("_lapse_pos").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
         "discontinuation_date": F.col("_lapse_month"),
     }
-    return staged.select(*[derived.get(c, F.col(c)).alias(c) for c in PANEL_COLUMNS])
+    return staged.select(*[derived.get(c, F.col(c)).alias(c) for c in PANEL_COLUMNS], *keep)

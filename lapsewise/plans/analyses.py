@@ -356,14 +356,6 @@ def approx_ticket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 # Investor dimension --------------------------------------------------------------------
 
 
-def current_investor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.current_investor_profile(read_table(spark, data_dir, "investors"))
-
-
-def investor_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.investor_profile_history(read_table(spark, data_dir, "investors"))
-
-
 # Risk scoring --------------------------------------------------------------------------
 
 SCORE_CUTOFF = dt.date(2025, 6, 1)

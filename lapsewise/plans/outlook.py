@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.operators import forecast, restatement, returns, scoring, survival
+from lapsewise.operators import forecast, profiles, restatement, returns, scoring, survival
 from lapsewise.operators.lapses import label_lapses
 from lapsewise.sources.feed import load_panel, read_feed, read_table
 
@@ -48,3 +48,8 @@ def inflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     # The clean panel keeps every month of the feed, so the feed's one column is enough.
     end = read_feed(spark, data_dir).agg(F.max("month_date")).scalar()
     return forecast.inflow_forecast(label_lapses(load_panel(spark, data_dir)), end)
+
+
+def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the investors registered in each month."""
+    return profiles.acquisition_funnel(profiles.current_investor_profile(read_table(spark, data_dir, "investors")), load_panel(spark, data_dir))

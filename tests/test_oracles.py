@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from lapsewise.plans import analyses, primitives
+from lapsewise.plans import analyses, loading, primitives
 from lapsewise.plans.analyses_sql import ANALYSES_SQL
 from lapsewise.plans.primitives_sql import JOB_NAMES, PRIMITIVES_SQL
 from tests.compare_rows import rows_match
@@ -21,6 +21,10 @@ def _duck(folder: str):
     return con
 
 
+def _job(name: str):
+    return getattr(analyses, name, None) or getattr(loading, name)
+
+
 @pytest.fixture(scope="module")
 def duck_sf(sf001):
     return _duck(sf001)
@@ -33,7 +37,7 @@ def duck_odd(odd):
 
 @pytest.mark.parametrize("name", sorted(ANALYSES_SQL))
 def test_matches_sql_sf001(spark, sf001, duck_sf, name):
-    got = getattr(analyses, name)(spark, sf001).collect()
+    got = _job(name)(spark, sf001).collect()
     want = duck_sf.execute(ANALYSES_SQL[name]).fetchall()
     ok, msg = rows_match(got, want)
     assert ok, msg
@@ -41,7 +45,7 @@ def test_matches_sql_sf001(spark, sf001, duck_sf, name):
 
 @pytest.mark.parametrize("name", sorted(ANALYSES_SQL))
 def test_matches_sql_odd(spark, odd, duck_odd, name):
-    got = getattr(analyses, name)(spark, odd).collect()
+    got = _job(name)(spark, odd).collect()
     want = duck_odd.execute(ANALYSES_SQL[name]).fetchall()
     ok, msg = rows_match(got, want)
     assert ok, msg
