@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewise.functions.exprs import MISSED
+from lapsewise.operators.common import investor_window, running
 from lapsewise.schema import FEED_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
 from lapsewise.sources.feed import clean_panel
-from lapsewise.sources.tables import _exists, merge_feed_batch, merge_partitions, read_partitioned
+from lapsewise.sources.tables import _exists, merge_feed_batch, read_partitioned
 
 
 def panel_append(feed_stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> None:
@@ -57,73 +58,46 @@ def _rows_path(root: str) -> str:
 
 
 def label_month(feed: DataFrame, root: str, month: dt.date, previous: dt.date | None, k: int = 3) -> None:
-    """Labels the rows of one month from the state saved after the previous month.
-
-    The run reads only the feed rows of ``month`` (the filter reaches the scan)
-    and the previous state snapshot.  Per investor the state holds the row
-    position, the open miss run and the lapse month once lapsed.  Rows after a
-    lapse are dropped; a lapse in this month also sets the flag and date on the
-    investor's stored earlier rows.  Outputs are the month's row partition, the
-    updated earlier-row partitions and a new state snapshot, all overwritten in
-    place, so repeating a stopped month gives the same result.
+    """Labels the rows dated in one calendar month from the state saved after the previous month.
+
+    The run reads only the feed rows of that month (the range reaches the scan) and
+    the previous state.  Per investor the state holds the row position, the open miss
+    run and the lapse month once lapsed.  Rows after a lapse are dropped.  Outputs are
+    the month's rows and a new state, both overwritten in place, so repeating a
+    stopped month gives the same result.  Earlier rows stay as they are: the lapse
+    months in the state are put on all rows of an investor when the table is read.
     """
     spark = feed.sparkSession
-    rows = clean_panel(feed.filter(F.col("month_date") == F.lit(month))).select(*PANEL_COLUMNS)
+    following = months_between(month, month + dt.timedelta(days=31))[1]
+    rows = clean_panel(feed.filter((F.col("month_date") >= F.lit(month)) & (F.col("month_date") < F.lit(following)))).select(*PANEL_COLUMNS)
     if previous is not None and _exists(spark, _state_path(root, previous)):
         state = spark.read.schema(STATE_SCHEMA).parquet(_state_path(root, previous))
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
-    joined = rows.join(state, "investor_id", "left").filter(F.col("lapse_month").isNull())
-    missed = F.col("payment_status") == MISSED
+    w = investor_window()
+    missed = F.coalesce(F.col("payment_status") == MISSED, F.lit(False))
+    # A run goes on from the state until the month's first row that is no miss.
+    broken = F.max(F.when(~missed, F.col("_n"))).over(running(w))
     step = (
-        joined.withColumn("_pos", F.coalesce(F.col("pos"), F.lit(0)) + 1)
-        .withColumn("_run", F.when(F.coalesce(missed, F.lit(False)), F.coalesce(F.col("run"), F.lit(0)) + 1).otherwise(0))
-        .withColumn("_lapse", F.col("_run") == k)
+        rows.join(state, "investor_id", "left")
+        .filter(F.col("lapse_month").isNull())
+        .withColumn("_n", F.row_number().over(w))
+        .withColumn("_run", F.col("_n") - F.coalesce(broken, -F.coalesce("run", F.lit(0))))
+        .withColumn("_lapse_n", F.min(F.when(missed & (F.col("_run") == k), F.col("_n"))).over(Window.partitionBy("investor_id")))
+        .filter(F.col("_lapse_n").isNull() | (F.col("_n") <= F.col("_lapse_n")))
+        .withColumn("tenure_months", (F.coalesce("pos", F.lit(0)) + F.col("_n")).cast("int"))
     ).checkpoint()
-    labelled = step.select(
-        *[
-            {
-                "tenure_months": F.col("_pos").cast("int"),
-                "discontinued": F.when(F.col("_lapse"), 1).otherwise(0),
-                "discontinuation_date": F.when(F.col("_lapse"), F.col("month_date")),
-            }.get(c, F.col(c)).alias(c)
-            for c in PANEL_COLUMNS
-        ]
-    )
-    labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_date").parquet(_rows_path(root))
-
-    lapses = step.filter("_lapse").select("investor_id", F.col("month_date").alias("_lapse_month"))
-    if previous is not None and _exists(spark, _rows_path(root)):
-        earlier = (
-            read_partitioned(spark, _rows_path(root), PANEL_SCHEMA, PANEL_COLUMNS)
-            .filter(F.col("month_date") < F.lit(month))
-            .join(lapses, "investor_id", "left_semi")
-        )
-        updated = earlier.join(lapses, "investor_id").select(
-            *[
-                {"discontinued": F.lit(1), "discontinuation_date": F.col("_lapse_month")}.get(c, F.col(c)).alias(c)
-                for c in PANEL_COLUMNS
-            ]
-        )
-        merge_partitions(updated, _rows_path(root), "month_date", _prefer_lapsed, PANEL_SCHEMA, PANEL_COLUMNS)
-
-    moved = step.select(
-        "investor_id",
-        F.col("_pos").cast("int").alias("pos"),
-        F.col("_run").cast("int").alias("run"),
-        F.when(F.col("_lapse"), F.col("month_date")).alias("lapse_month"),
+    step.select(*PANEL_COLUMNS).write.mode("overwrite").parquet(f"{_rows_path(root)}/run={_month_key(month)}")
+
+    moved = step.groupBy("investor_id").agg(
+        F.max("tenure_months").alias("pos"),
+        F.max_by("_run", "_n").cast("int").alias("run"),
+        F.max(F.when(F.col("_n") == F.col("_lapse_n"), F.col("month_date"))).alias("lapse_month"),
     )
     kept = state.join(moved.select("investor_id"), "investor_id", "left_anti")
     kept.unionByName(moved).write.mode("overwrite").parquet(_state_path(root, month))
 
 
-def _prefer_lapsed(rows: DataFrame) -> DataFrame:
-    """Among a stored row and its update, keeps the one carrying the lapse flag."""
-    from lapsewise.sources.tables import latest_by_key
-
-    return latest_by_key(rows, ["investor_id", "month_date"], "discontinued")
-
-
 def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
     out, m = [], dt.date(first.year, first.month, 1)
     while m <= last:
@@ -164,7 +138,12 @@ def incremental_lapse_labeling(feed: DataFrame, root: str, first: dt.date, last:
 
 
 def read_labelled(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, _rows_path(root), PANEL_SCHEMA, PANEL_COLUMNS)
+    """All rows labelled so far, each with the lapse that its investor has come to by now."""
+    last = max(completed_months(spark, root))
+    lapses = spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state/run={last}").filter("lapse_month IS NOT NULL").select("investor_id", "lapse_month")
+    labels = {"discontinued": F.when(F.col("lapse_month").isNull(), 0).otherwise(1), "discontinuation_date": F.col("lapse_month")}
+    rows = read_partitioned(spark, _rows_path(root), PANEL_SCHEMA, PANEL_COLUMNS).join(lapses, "investor_id", "left")
+    return rows.select(*[labels.get(c, F.col(c)).alias(c) for c in PANEL_COLUMNS])
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:

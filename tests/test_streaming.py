@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
 import shutil
 import tempfile
 
@@ -167,3 +168,18 @@ def test_incremental_labelling_equals_batch(spark, data_root):
     want = label_lapses(clean_panel(feed)).collect()
     ok, msg = rows_match(got, want)
     assert ok, msg
+
+
+def test_incremental_labelling_keeps_rows_of_any_day(spark):
+    """Instalments made up for the test: some months hold several, and runs of misses cross month ends."""
+    pick = random.Random(4)
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(days=d) for d in range(0, 150, 11)]
+    rows = []
+    for i in range(40):
+        for day in pick.sample(days, 10):
+            status = pick.choice(["Missed", "Missed", "Paid", None])
+            rows.append((f"I{i}", "S", "S", "C", day, 1, 100, status, None, None, None, None, None, None, datetime.datetime(2024, 12, 1)))
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    got = fd.incremental_lapse_labeling(feed, scratch_path(spark, "t-days"), min(days), max(days)).collect()
+    ok, msg = rows_match(got, label_lapses(clean_panel(feed)).collect())
+    assert ok, msg
