@@ -36,14 +36,27 @@ _SHIFTS = np.array([0, 2, 4, 6], np.uint8)
 #: White space that a byte-level tokenizer may keep together across a blank.
 _WIDE = r"\s\x20(\s|$)|[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """The control bytes and data bytes of an array of unsigned 32-bit numbers."""
+def pack(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The control bytes and data bytes of several documents' unsigned 32-bit numbers.
+
+    ``values`` holds all numbers, ``counts`` how many each document has.  A document
+    starts a control byte of its own.
+    """
     raw = values.astype("<u4")
     sizes = (raw > 0xFF).astype(np.uint8) + (raw > 0xFFFF) + (raw > 0xFFFFFF)
-    padded = np.zeros(-(-len(raw) // 4) * 4, np.uint8)
-    padded[: len(raw)] = sizes
+    groups, ends = -(-counts // 4), np.cumsum(counts)
+    padded = np.zeros(4 * int(groups.sum()), np.uint8)
+    padded[np.arange(len(raw)) + np.repeat(4 * (np.cumsum(groups) - groups) - (ends - counts), counts)] = sizes
     control = np.bitwise_or.reduce(padded.reshape(-1, 4) << _SHIFTS, axis=1).astype(np.uint8)
-    return control.tobytes(), raw.view(np.uint8).reshape(-1, 4)[np.arange(4) <= sizes[:, None]].tobytes()
+    data = raw.view(np.uint8).reshape(-1, 4)[np.arange(4) <= sizes[:, None]]
+    data_ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[ends] + ends
+    return _binary(control, np.cumsum(groups)), _binary(data, data_ends)
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Bytes cut into values that end at the given places."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
@@ -135,8 +148,7 @@ def tokenize(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str =
             counts, values = table.encode_texts(batch)
             ends = np.cumsum(counts)
             whole = np.insert(values, ends, END_ID).astype(f"<u{width}")
-            offsets = np.concatenate([[0], (ends + np.arange(1, len(ends) + 1)) * width]).astype(np.int32)
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(whole)])
+            yield _binary(whole, (ends + np.arange(1, len(ends) + 1)) * width)
 
     return docs.select(docs[id_col].alias(id_col), ids(F.coalesce(docs[text_col], F.lit(""))).alias("ids"))
 
@@ -191,13 +203,9 @@ def write_store(docs: DataFrame, path: str, spec: str, id_col: str = "doc_id", t
 
     @F.arrow_udf("struct<n_tokens: long, control: binary, data: binary>")
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = [np.frombuffer(x, f"<u{width}") for x in batch.to_pylist()]
-            both = [pack(rank[x]) for x in rows]
-            yield pa.StructArray.from_arrays(
-                [pa.array([len(x) for x in rows], pa.int64()), pa.array([c for c, _ in both], pa.binary()), pa.array([d for _, d in both], pa.binary())],
-                ["n_tokens", "control", "data"],
-            )
+        for batch in slices(batches):
+            counts = pc.binary_length(batch).to_numpy().astype(np.int64) // width
+            yield pa.StructArray.from_arrays([pa.array(counts), *pack(rank[_numbers(batch, width)], counts)], ["n_tokens", "control", "data"])
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = tokenized.select(F.col(id_col), packed("ids").alias("_p")).select(id_col, "_p.*")

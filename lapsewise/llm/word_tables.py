@@ -79,18 +79,23 @@ class ChunkTable:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.text_bytes = int(lengths[keep].sum())
 
-    def _lookup(self, chunks: list[str]) -> np.ndarray:
-        """The number of each chunk; new ones are encoded first."""
-        numbers = self.numbers
-        fresh = list(dict.fromkeys(c for c in chunks if c not in numbers))
-        if fresh:
+    def _lookup(self, chunks: pa.Array, joint: str = "") -> np.ndarray:
+        """The number of each chunk with ``joint`` before it; new ones are encoded first."""
+        coded = chunks.dictionary_encode()
+        texts = [joint + c for c in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        get = self.numbers.get
+        at = np.array([get(t, -1) for t in texts], np.int64)
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            fresh = [texts[i] for i in new.tolist()]
             sizes, ids = self.encode(fresh)
-            numbers.update(zip(fresh, range(len(self.sizes), len(self.sizes) + len(fresh))))
+            at[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
+            self.numbers.update(zip(fresh, at[new].tolist()))
             self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids.astype(np.int32)])
             self.starts = np.cumsum(self.sizes) - self.sizes
-            self.uses = np.concatenate([self.uses, np.zeros(len(fresh), np.int64)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
             self.text_bytes += sum(map(len, fresh))
-        return np.fromiter(map(numbers.__getitem__, chunks), np.int64, len(chunks))
+        return at[coded.indices.to_numpy()]
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids one after the other; NULL counts as empty."""
@@ -101,13 +106,11 @@ class ChunkTable:
         parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
         counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         flat = parts.flatten()
-        coded = flat.dictionary_encode()
-        joint = self.joint
-        at = self._lookup([joint + c for c in coded.dictionary.to_numpy(zero_copy_only=False).tolist()])[coded.indices.to_numpy()]
+        at = self._lookup(flat, self.joint)
         ends = np.cumsum(counts)
-        if joint:
+        if self.joint:
             first = ends - counts
-            at[first] = self._lookup(flat.take(pa.array(first)).to_pylist())
+            at[first] = self._lookup(flat.take(pa.array(first)))
         self.uses += np.bincount(at, minlength=len(self.uses))
         sizes = self.sizes[at]
         total = np.concatenate([[0], np.cumsum(sizes)])

@@ -146,8 +146,11 @@ def test_token_store_round_trip(spark, docs):
 
 def test_packing_keeps_all_lengths():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
-    for n in range(len(numbers) + 1):
-        assert (token_store.unpack(*token_store.pack(numbers[:n]), n) == numbers[:n]).all()
+    counts = np.array([*range(len(numbers) + 1), 0, 3])
+    control, data = token_store.pack(np.concatenate([numbers[:n] for n in counts]), counts)
+    for n, c, d in zip(counts, control.to_pylist(), data.to_pylist()):
+        assert len(c) == -(-n // 4)
+        assert (token_store.unpack(c, d, n) == numbers[:n]).all()
 
 
 def test_pair_index_equals_the_tokenizer(docs):
