@@ -194,11 +194,15 @@ def monthly_volume_trend(panel: DataFrame) -> DataFrame:
 
 
 def investor_summary(panel: DataFrame) -> DataFrame:
-    """One row per investor: latest attributes, cohort, final tenure, totals and lapse."""
+    """One row per investor: latest attributes, cohort, final tenure, totals and lapse.
+
+    The cohort is the earliest month, unless the panel is a slice that names it.
+    """
+    cohort = "cohort_month" if "cohort_month" in panel.columns else MONTH
     latest = F.max_by(F.struct("scheme_name", "sebi_category", "city_tier", "sip_amount"), MONTH)
     return panel.groupBy(INVESTOR).agg(
         latest.alias("_last"),
-        F.min(MONTH).alias("cohort_month"),
+        F.min(cohort).alias("cohort_month"),
         F.max("tenure_months").alias("final_tenure"),
         F.count_if(F.col("payment_status") == PAID).alias("total_paid"),
         F.count_if(F.col("payment_status") == "Missed").alias("total_missed"),

@@ -13,8 +13,11 @@ def attach_cohort(panel: DataFrame) -> DataFrame:
     """Adds ``cohort_month``, the investor's earliest month, to every row.
 
     A window over the investor partition the panel already has replaces the
-    many-to-one join back to a cohort table, so the panel is scanned once.
+    many-to-one join back to a cohort table, so the panel is scanned once.  A
+    slice of a panel that already names its investors' cohorts stays as it is.
     """
+    if "cohort_month" in panel.columns:
+        return panel
     return panel.withColumn("cohort_month", F.min(MONTH).over(Window.partitionBy(INVESTOR)))
 
 
@@ -29,7 +32,8 @@ def cohort_retention(panel: DataFrame) -> DataFrame:
     and the cohort's starters.  Cohort sizes are then a window over that small
     (cohort, tenure) table.  ``month_sequence`` numbers the cohort's tenures.
     """
-    rows = attach_cohort(panel.select(INVESTOR, MONTH, "tenure_months"))
+    named = ["cohort_month"] if "cohort_month" in panel.columns else []
+    rows = attach_cohort(panel.select(INVESTOR, MONTH, "tenure_months", *named))
     per_investor = rows.select(INVESTOR, "cohort_month", "tenure_months").distinct()
     first = F.col("tenure_months").eqNullSafe(F.min("tenure_months").over(Window.partitionBy(INVESTOR)))
     active = (

@@ -15,11 +15,13 @@ def slice_panel(
     cohorts: Iterable | None = None,
     city_tiers: Iterable[str] | None = None,
     categories: Iterable[str] | None = None,
+    keep_cohort: bool = False,
 ) -> DataFrame:
     """Restricts the panel as dashboard slicers do; ``None`` means no restriction.
 
     The cohort is each investor's earliest month in the whole panel, computed
     before any filter, so slicing never shortens a history.  NULL never matches.
+    With ``keep_cohort`` it stays as ``cohort_month``, for analyses of the slice.
     """
     cohort = F.min(MONTH).over(Window.partitionBy(INVESTOR))
     staged = panel.withColumn("_cohort", cohort)
@@ -30,7 +32,8 @@ def slice_panel(
         cond = cond & F.col("city_tier").isin(list(city_tiers))
     if categories is not None:
         cond = cond & F.col("sebi_category").isin(list(categories))
-    return staged.filter(F.coalesce(cond, F.lit(False))).drop("_cohort")
+    sliced = staged.filter(F.coalesce(cond, F.lit(False)))
+    return sliced.withColumnRenamed("_cohort", "cohort_month") if keep_cohort else sliced.drop("_cohort")
 
 
 def preview_panel(panel: DataFrame, n: int = 5) -> DataFrame:

@@ -10,22 +10,18 @@ DataFrame is the manifest: one row per saved table with its path and rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.operators import churn, cohorts, distributions, lapses, ranking, streaks
+from lapsewise.operators import churn, cohorts, distributions, explore, lapses, ranking, streaks
+from lapsewise.plans.analyses import SLICE_CATEGORIES, SLICE_COHORTS, SLICE_TIERS
 from lapsewise.session import checkpoint_root, scratch_path
-from lapsewise.sources.export import export_tables
+from lapsewise.sources.export import export_tables, publish_tables
 from lapsewise.sources.feed import load_panel
 from lapsewise.sources.tables import load_panel_table
 
 
-def _loaded_panel(spark: SparkSession, data_dir: str, root: str, buckets: int | None = None) -> DataFrame:
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    database = f"lapsewise_{uuid.uuid4().hex[:8]}"
-    return load_panel_table(load_panel(spark, data_dir), database=database, location=f"{root}/warehouse", buckets=n)
-
-
 def sql_script_tables(panel: DataFrame) -> dict[str, DataFrame]:
     """The eight analyses of the project's SQL script."""
     return {
@@ -86,8 +82,12 @@ def spreadsheet_tables(panel: DataFrame) -> dict[str, DataFrame]:
 def _refresh(spark: SparkSession, data_dir: str, name: str, build, fmt: str = "parquet") -> DataFrame:
     checkpoint_root(spark)
     root = scratch_path(spark, name)
-    panel = _loaded_panel(spark, data_dir, root)
-    return export_tables(spark, build(panel), f"{root}/tables", fmt)
+    database = f"lapsewise_{uuid.uuid4().hex[:8]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    panel = load_panel_table(load_panel(spark, data_dir), database=database, location=f"{root}/warehouse", buckets=buckets)
+    manifest = export_tables(spark, build(panel), f"{root}/tables", fmt)
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return manifest
 
 
 def churn_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,32 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refresh(spark, data_dir, "dashboard", dashboard_tables)
 
 
+def refresh_slice(
+    panel: DataFrame,
+    database: str,
+    folder: str,
+    cohorts: Iterable | None = None,
+    city_tiers: Iterable[str] | None = None,
+    categories: Iterable[str] | None = None,
+) -> DataFrame:
+    """Publishes the dashboard's tables for chosen cohorts, tiers and categories as ``database.<table>``.
+
+    An earlier refresh there is replaced, whatever its slice was.  All figures come from
+    the slice's rows, but cohorts are those of the whole panel.  Returns the published
+    investor detail table.
+    """
+    spark = panel.sparkSession
+    path = scratch_path(spark, "dashboard-slice")
+    explore.slice_panel(panel, cohorts, city_tiers, categories, keep_cohort=True).write.parquet(path)
+    publish_tables(spark, dashboard_tables(spark.read.parquet(path)), database, folder)
+    return spark.table(f"{database}.investor_detail")
+
+
+def dashboard_slice_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the dashboard for the usual slicer choices in the database ``dashboard``."""
+    return refresh_slice(load_panel(spark, data_dir), "dashboard", scratch_path(spark, "dashboard"), SLICE_COHORTS, SLICE_TIERS, SLICE_CATEGORIES)
+
+
 def excel_pivot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refreshes the at-risk flag, its summary and the category, tier and band pivots."""
     return _refresh(spark, data_dir, "spreadsheet", spreadsheet_tables)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,19 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     if not written:
         return spark.createDataFrame([], "table_name string, format string, path string, rows bigint")
     return reduce(DataFrame.unionByName, written)
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, folder: str) -> None:
+    """Makes result tables readable as ``database.name``, in place of those published there before.
+
+    The data goes to a new folder under ``folder``.  Only when all of it is written do
+    the names, which are views, turn to it, so readers never meet a half-written
+    table and a refresh that stops midway changes nothing.  Files of earlier refreshes
+    stay, since somebody may still be reading them.
+    """
+    root = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in tables:
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{root}/{name}`")
