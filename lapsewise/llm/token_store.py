@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -207,15 +207,32 @@ def write_store(docs: DataFrame, path: str, spec: str, id_col: str = "doc_id", t
             counts = pc.binary_length(batch).to_numpy().astype(np.int64) // width
             yield pa.StructArray.from_arrays([pa.array(counts), *pack(rank[_numbers(batch, width)], counts)], ["n_tokens", "control", "data"])
 
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n, place = _ranges(tokenized, id_col)
     rows = tokenized.select(F.col(id_col), packed("ids").alias("_p")).select(id_col, "_p.*")
-    rows.repartitionByRange(n, id_col).sortWithinPartitions(id_col, F.crc32("data")).write.parquet(f"{path}/tokens")
+    rows.repartitionById(n, place).sortWithinPartitions(id_col, _mark()).write.parquet(f"{path}/tokens")
     spark.createDataFrame([(i, int(t)) for i, t in enumerate(order)], "rank int, id int").coalesce(1).write.parquet(f"{path}/order")
 
 
+def _ranges(rows: DataFrame, id_col: str) -> tuple[int, Column]:
+    """Ranges of ids for about equal numbers of documents: how many, and the number of a row's own.
+
+    Spark would run the whole plan once more to find them; here it reads only the ids.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.select(id_col).repartitionByRange(n, id_col).groupBy(F.spark_partition_id()).agg(F.min(id_col).alias("first"))
+    firsts = [r["first"] for r in spread.filter("first IS NOT NULL").collect()]
+    starts = F.array(*map(F.lit, firsts)).cast(f"array<{dict(rows.dtypes)[id_col]}>")
+    return n, F.greatest(F.size(F.filter(starts, lambda first: first <= F.col(id_col))) - 1, F.lit(0))
+
+
+def _mark() -> Column:
+    """What documents of the same id are ordered by."""
+    return F.crc32("data")
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a store with their ids: the id column, ``n_tokens``, ``ids`` (array<long>) and ``file``."""
-    return _read(spark, path, "array<bigint>", lambda rows: pa.array(rows, pa.list_(pa.int64()))).withColumnRenamed("value", "ids")
+    return _read(spark, path, "array<bigint>", lambda rows: pa.array(rows, pa.list_(pa.int64()))).withColumnRenamed("value", "ids").drop("_mark")
 
 
 def _read(spark: SparkSession, path: str, kind: str, build) -> DataFrame:
@@ -226,7 +243,7 @@ def _read(spark: SparkSession, path: str, kind: str, build) -> DataFrame:
         return build([order[unpack(c, d, n)] for n, c, d in zip(counts.to_pylist(), control.to_pylist(), data.to_pylist())])
 
     rows = spark.read.parquet(f"{path}/tokens")
-    return rows.select(rows.columns[0], "n_tokens", value("n_tokens", "control", "data").alias("value"), F.col("_metadata.file_path").alias("file"))
+    return rows.select(rows.columns[0], "n_tokens", value("n_tokens", "control", "data").alias("value"), F.col("_metadata.file_path").alias("file"), _mark().alias("_mark"))
 
 
 def store_index(spark: SparkSession, path: str) -> DataFrame:
@@ -243,7 +260,7 @@ def store_index(spark: SparkSession, path: str) -> DataFrame:
     totals = plain.groupBy("file").agg(F.sum("n_tokens").alias("_all"), F.max(id_col).alias("_last"))
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
     earlier = totals.select("file", F.coalesce(F.sum("_all").over(before(Window.orderBy(F.col("_last").asc_nulls_first()))), F.lit(0)).alias("_earlier"))
-    inside = F.coalesce(F.sum("n_tokens").over(before(Window.partitionBy("file").orderBy(F.col(id_col).asc_nulls_first(), "value"))), F.lit(0))
+    inside = F.coalesce(F.sum("n_tokens").over(before(Window.partitionBy("file").orderBy(F.col(id_col).asc_nulls_first(), "_mark"))), F.lit(0))
     return (
         rows.withColumn("_inside", inside)
         .join(F.broadcast(earlier), "file")

@@ -144,6 +144,21 @@ def test_token_store_round_trip(spark, docs):
         start += len(want)
 
 
+def test_starts_follow_the_files_where_ids_repeat(spark):
+    """Each document is where its start says, in the ids of all files put one after the other."""
+    rows = [(i * i % 97 if i % 5 else None, prose(i % 9, i)) for i in range(200)]
+    path = scratch_path(spark, "repeated-ids")
+    token_store.write_store(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, tokenizer("byte_bpe_50k.json")[1])
+    files = {}
+    for r in token_store.read_store(spark, path).coalesce(1).collect():
+        files.setdefault(r.file, []).append(r)
+    ids = [x for _, rows in sorted(files.items()) for r in rows for x in r.ids]
+    index = token_store.store_index(spark, path).collect()
+    assert sum(r.n_tokens for r in index) == len(ids)
+    for r in index:
+        assert zlib.crc32(np.array(ids[r.start : r.start + r.n_tokens], "<u4").tobytes()) == r.ids_crc32
+
+
 def test_packing_keeps_all_lengths():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     counts = np.array([*range(len(numbers) + 1), 0, 3])
