@@ -27,7 +27,7 @@ from lapsewise.operators.ranking import global_positions, ntile_of_position
 from lapsewise.operators.streaks import streak_groups as number_streaks
 from lapsewise.session import checkpoint_root, scratch_path
 from lapsewise.sources.csv_lines import read_panel_csv
-from lapsewise.sources.feed import load_panel
+from lapsewise.sources.feed import load_panel, read_feed
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +74,14 @@ def having_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_to_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel rows of the earliest cohort: rows whose cohort equals a one-row global minimum."""
-    with_cohort = cohorts.attach_cohort(_panel(spark, data_dir)).select(INVESTOR, MONTH, "tenure_months", "cohort_month")
-    first = with_cohort.agg(F.min("cohort_month").alias("cohort_month"))
-    return with_cohort.join(F.broadcast(first), "cohort_month", "left_semi")
+    """Panel rows of the earliest cohort: rows whose cohort equals a global minimum.
+
+    The earliest cohort starts in the feed's earliest month, so one column of the feed
+    gives the minimum and the panel is built once.
+    """
+    first = read_feed(spark, data_dir).agg(F.min(MONTH)).scalar()
+    with_cohort = cohorts.attach_cohort(_panel(spark, data_dir)).filter(F.col("cohort_month") == first)
+    return with_cohort.select("cohort_month", INVESTOR, MONTH, "tenure_months")
 
 
 def chained_ctes(spark: SparkSession, data_dir: str) -> DataFrame:
