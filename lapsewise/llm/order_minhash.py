@@ -3,12 +3,12 @@
 A sketch holds a few of a text's five-word shingles, those with the smallest hashes,
 in the order in which they stand in the text.  A shingle's n-th occurrence
 counts as a shingle of its own, so repeats and moved passages change the sketch.
-Texts that agree in any sketch are candidates.
+Texts that agree in any sketch are candidates, and an alignment of their words decides:
+one changed word breaks five shingles, but only one place of the alignment.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,16 +22,17 @@ from lapsewise.session import checkpoint_root, scratch_path
 
 #: Words in a shingle.
 SHINGLE = 5
-#: Least share of shingles that two texts have in common, in order.
+#: Least share of the longer text's words that the other one has too, in the same order.
 SIMILARITY = 0.8
-#: Shingles in a sketch, and sketches of a text.  Texts at the least similarity
-#: agree in a sketch with probability of about 0.8 ** 3, so 16 sketches miss one pair in 10^5.
-PICKED = 3
+#: Shingles in a sketch, and sketches of a text.  Texts that share half of their
+#: shingles, as with one changed word in 14, agree in a sketch with probability of
+#: about 0.5 ** 2, so 16 sketches miss one such pair in 100.
+PICKED = 2
 SKETCHES = 16
 #: Texts and characters in a chunk of a group; a comparison holds two chunks.
 CHUNK = 512
 CHUNK_CHARS = 1 << 23
-#: Shingles counted at a time.
+#: Words counted at a time.
 COLUMNS = 4096
 
 _MIX = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) & (1 << 64) - 1 for i in range(SKETCHES)], np.uint64)[:, None]
@@ -43,13 +44,13 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
+def shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     """The labelled shingles of a text's word hashes; a shorter text is one shingle."""
     if not len(words):
         return np.zeros(0, np.uint64)
-    n, words = max(1, len(words) - SHINGLE + 1), words.view(np.uint64)
-    found = np.full(n, len(words) if n == 1 else SHINGLE, np.uint64)
-    for i in range(min(SHINGLE, len(words))):
+    n, words = max(1, len(words) - size + 1), words.view(np.uint64)
+    found = np.full(n, len(words) if n == 1 else size, np.uint64)
+    for i in range(min(size, len(words))):
         found = _mixed(found * np.uint64(31) + words[i : i + n])
     order = np.argsort(found, kind="stable")
     same = np.concatenate([[False], found[order[1:]] == found[order[:-1]]])
@@ -73,32 +74,35 @@ def sketch(found: np.ndarray) -> np.ndarray:
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles that two texts share in order, over all their shingles; 0 if below ``least``.
+    """Words that two texts share in order, over the words of the longer one; 0 if below ``least``.
 
-    Labelled shingles are unique in a text, so the best alignment is the longest
-    rising run of the places where the shingles of ``a`` stand in ``b``.  At the
-    given share, matches cannot lie further off the diagonal than all unmatched
-    shingles together; those outside this band are left out.
+    Texts are given by their word hashes.  At the given share, no more words are
+    unmatched on either side than ``band``, so matches further off the diagonal are
+    left out.  The alignment goes through ``a`` word by word; ``row`` has a bit for each
+    word of ``b`` within the band, which turns to 0 where the longest common
+    sequence grows by one.
     """
-    both = len(a) + len(b)
-    if not len(a) or not len(b) or min(len(a), len(b)) < least * max(len(a), len(b)):
+    size = max(len(a), len(b))
+    if not len(a) or min(len(a), len(b)) < least * size:
         return 0.0
-    order = np.argsort(b)
-    at = order[np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)]
-    place = np.flatnonzero(b[at] == a)
-    at = at[place]
-    at = at[np.abs(at - place) <= both * (1 - least) / (1 + least)]
-    if len(at) < least * (both - len(at)):
-        return 0.0
-    common = len(at)
-    if (at[1:] < at[:-1]).any():
-        ends: list[int] = []
-        for x in at.tolist():
-            i = bisect_left(ends, x)
-            ends[i : i + 1] = [x]
-        common = len(ends)
-    share = common / (both - common)
-    return share if share >= least else 0.0
+    band = int(size * (1 - least)) + 1
+    places: dict[int, int] = {}
+    common = low = high = row = 0
+    for i, word in enumerate(a.tolist()):
+        while high < min(len(b), i + band + 1):
+            one = int(b[high])
+            places[one] = places.get(one, 0) | 1 << high
+            row |= 1 << (high - low)
+            high += 1
+        if i - band > low:
+            common += 1 - (row & 1)
+            row >>= 1
+            low += 1
+        match = row & (places.get(word, 0) >> low)
+        if match:
+            row = ((row + match) | (row - match)) & ((1 << (high - low)) - 1)
+    common += high - low - row.bit_count()
+    return common / size if common >= least * size else 0.0
 
 
 def _lists(column: pa.Array) -> list[np.ndarray]:
@@ -114,7 +118,7 @@ def _sketch_batches(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _common(texts: list[np.ndarray]) -> np.ndarray:
-    """The number of shingles that each two texts have in common, order aside."""
+    """The number of labelled words that each two texts have in common, order aside."""
     which, number, times = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     column = np.cumsum(times > 1) - 1
@@ -132,16 +136,16 @@ def _common(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def join_texts(texts: list[np.ndarray]) -> np.ndarray:
-    """For each text, given by its shingles, the first text that a chain of likenesses joins it to.
+    """For each text, given by its word hashes, the first text that a chain of likenesses joins it to.
 
-    Two texts can only be alike in order if they have enough shingles in common,
+    Two texts can only be alike in order if they have enough words in common,
     so only such pairs are aligned, and of these only pairs not joined already.
     """
     sizes = np.array([len(x) for x in texts])
-    common = _common(texts)
+    common = _common([shingles(x, 1) for x in texts])
     root = np.arange(len(texts))
     for i in range(1, len(texts)):
-        near = np.flatnonzero(common[i, :i] >= SIMILARITY * (sizes[i] + sizes[:i] - common[i, :i]) - 1e-3)
+        near = np.flatnonzero(common[i, :i] >= SIMILARITY * np.maximum(sizes[i], sizes[:i]) - 1e-3)
         while len(near := near[root[near] != root[i]]):
             if aligned_share(texts[i], texts[near[0]]):
                 low, high = sorted((root[i], root[near[0]]))
@@ -166,7 +170,7 @@ def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids, texts = [], []
             block = now
             ids.append(one)
-            texts.append(shingles(words))
+            texts.append(words)
     if ids:
         yield links()
 

@@ -216,32 +216,62 @@ def test_near_duplicates_and_odd_rows(docs):
     assert order_minhash.drop_near_duplicates(docs).count() == len(TEXTS) - 2
 
 
+def common_in_order(a: list, b: list) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before, row = row, [0]
+        for k, y in enumerate(b):
+            row.append(before[k] + 1 if x == y else max(row[k], before[k + 1]))
+    return row[-1]
+
+
+def test_alignment_equals_the_longest_common_sequence():
+    pick = random.Random(9)
+    for _ in range(400):
+        a = [pick.randrange(12) for _ in range(pick.randint(0, 40))]
+        b = [x if pick.random() < 0.93 else pick.randrange(12) for x in a if pick.random() < 0.95] + a[: pick.randint(0, 3)]
+        share = common_in_order(a, b) / max(len(a), len(b), 1)
+        found = order_minhash.aligned_share(np.array(a, np.int64), np.array(b, np.int64))
+        assert found == pytest.approx(share if share >= order_minhash.SIMILARITY else 0)
+
+
 def test_drifting_copies_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(order_minhash, "CHUNK", 8)
-    pick, texts = random.Random(9), [prose(60, 50).split()]
-    for _ in range(79):
+    pick, texts = random.Random(9), [prose(60, k).split() for k in (50, 51, 52)]
+    for _ in range(77):
         drifted = list(pick.choice(texts))
-        for _ in range(pick.randint(0, 2)):
+        for _ in range(pick.choice([0, 1, 2, 40])):
             drifted[pick.randrange(60)] = str(pick.random())
         texts.append(drifted)
-    codes = {}
-    found = [order_minhash.shingles(np.array([codes.setdefault(w, len(codes)) for w in t])) for t in texts]
     root = list(range(len(texts)))
-    for i, a in enumerate(found):
+    for i, a in enumerate(texts):
         for k in range(i):
-            if root[i] != root[k] and order_minhash.aligned_share(a, found[k]):
+            if root[i] != root[k] and common_in_order(a, texts[k]) >= order_minhash.SIMILARITY * 60:
                 low, high = sorted((root[i], root[k]))
                 root = [low if r == high else r for r in root]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert len(set(root)) > 1
+    assert 3 < len(set(root)) < 60
     assert {r.doc_id: r.class_id for r in order_minhash.near_duplicates(docs).collect()} == dict(enumerate(root))
 
 
+def test_copies_with_scattered_edits_are_found(spark):
+    """One word in 50, 40, 25 or 15 is replaced, dropped or doubled; texts that share a long passage stay apart."""
+    pick, rows = random.Random(4), []
+    for k in range(80):
+        words, every = prose(300, 100 + k).split(), (50, 40, 25, 15)[k % 4]
+        edited = [pick.choice(["new", "", f"{w} {w}"]) if i % every == every // 2 else w for i, w in enumerate(words)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(edited))]
+    passage = prose(150, 99)
+    rows += [(1000 + k, f"{prose(150, 300 + k)} {passage}") for k in range(20)]
+    classes = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(classes[2 * k + 1] == 2 * k for k in range(80)) >= 78
+    assert all(classes[2 * k] == 2 * k for k in range(80)) and all(classes[i] == i for i in range(1000, 1020))
+
+
 def test_alignment_needs_order():
-    a = order_minhash.shingles(np.arange(1, 201))
+    a = np.arange(1, 201)
     assert order_minhash.aligned_share(a, a) == 1
-    moved = order_minhash.shingles(np.concatenate([np.arange(101, 201), np.arange(1, 101)]))
-    assert order_minhash.aligned_share(a, moved) == 0
+    assert order_minhash.aligned_share(a, np.concatenate([np.arange(101, 201), np.arange(1, 101)])) == 0
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):
