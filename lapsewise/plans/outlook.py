@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.operators import forecast, profiles, restatement, returns, scoring, survival
+from lapsewise.operators import forecast, outreach, profiles, restatement, returns, scoring, survival
 from lapsewise.operators.lapses import label_lapses
 from lapsewise.sources.feed import load_panel, read_feed, read_table
 
@@ -53,3 +53,19 @@ def inflow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquisition_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the investors registered in each month."""
     return profiles.acquisition_funnel(profiles.current_investor_profile(read_table(spark, data_dir, "investors")), load_panel(spark, data_dir))
+
+
+def outreach_trigger_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four moments for contacting investors: contacts needed, lapses reached and notice given."""
+    return outreach.outreach_trigger_comparison(label_lapses(load_panel(spark, data_dir)))
+
+
+def retention_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running plans by the instalments that a lapse is expected to cost in the coming year."""
+    end = read_feed(spark, data_dir).agg(F.max("month_date")).scalar()
+    return outreach.retention_priority_list(label_lapses(load_panel(spark, data_dir)), end)
+
+
+def technical_lapse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lapses owed to debits that failed for technical reasons, so that the plans can be repaired."""
+    return outreach.technical_lapse_report(load_panel(spark, data_dir), read_table(spark, data_dir, "payment_events"))
