@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.exprs import PAID
 from lapsewise.operators.common import INVESTOR, MONTH
+from lapsewise.operators.lapses import label_lapses
 from lapsewise.session import scratch_path
 
 #: Halvings of the interval that holds a return; beyond about 60 a double no longer changes.
@@ -121,3 +122,50 @@ def scheme_review(panel: DataFrame, schemes: DataFrame) -> DataFrame:
         return F.when(m + n > 0, (a + b) / (m + n)).alias(f"peer_{measure}")
 
     return reviewed.select("*", *map(peer_mean, measures))
+
+
+def scheme_asset_ledger(panel: DataFrame) -> DataFrame:
+    """Each scheme's assets month by month: money paid in, price gains, closing value and the part of lapsed investors.
+
+    Paid rows buy units as in ``plan_returns`` and nothing is sold.  A scheme has a row for
+    every month from its first purchase to the panel's last month; a month without a
+    price takes the latest earlier one.  Units belong to the lapsed part from the
+    month of the lapse, or of the purchase if that is later.  Purchases are summed by
+    scheme and month before anything is carried forward.
+    """
+    prices = scheme_prices(panel)
+    end = prices.agg(F.max(MONTH)).scalar()
+    bought = (
+        label_lapses(panel, truncate=False)
+        .filter((F.col("payment_status") == PAID) & (F.col("sip_amount") > 0))
+        .join(prices.filter("price IS NOT NULL"), ["scheme_code", MONTH])
+        .withColumn("units", F.col("sip_amount") / F.col("price"))
+        .withColumn("lapsed_from", F.when(F.col("discontinuation_date").isNotNull(), F.greatest(MONTH, "discontinuation_date")))
+    )
+    flow = lambda month, amount, units, lapsed: F.struct(
+        F.col(month).alias("month"), amount.cast("long").alias("paid_in"), units.alias("units"), lapsed.alias("lapsed_units")
+    )
+    none = F.lit(0.0)
+    flows = F.array(flow(MONTH, F.col("sip_amount"), F.col("units"), none), flow("lapsed_from", F.lit(0), none, F.col("units")))
+    monthly = bought.select("scheme_code", F.inline(flows)).filter("month IS NOT NULL").groupBy("scheme_code", "month")
+    monthly = monthly.agg(*[F.sum(c).alias(c) for c in ("paid_in", "units", "lapsed_units")])
+    calendar = monthly.groupBy("scheme_code").agg(F.min("month").alias("first"))
+    calendar = calendar.select("scheme_code", F.explode(F.sequence("first", end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    in_order = Window.partitionBy("scheme_code").orderBy("month")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    held = (
+        calendar.join(monthly, ["scheme_code", "month"], "left")
+        .join(prices.select("scheme_code", F.col(MONTH).alias("month"), "price"), ["scheme_code", "month"], "left")
+        .withColumn("price", F.last("price", ignorenulls=True).over(so_far))
+        .withColumn("held", F.sum("units").over(so_far))
+        .withColumn("lapsed", F.sum("lapsed_units").over(so_far))
+    )
+    gain = F.lag("held").over(in_order) * (F.col("price") - F.lag("price").over(in_order))
+    return held.select(
+        "scheme_code",
+        "month",
+        F.coalesce("paid_in", F.lit(0)).alias("paid_in"),
+        F.coalesce(gain, none).alias("price_gain"),
+        (F.col("held") * F.col("price")).alias("closing_value"),
+        (F.col("lapsed") * F.col("price")).alias("lapsed_value"),
+    ).orderBy("scheme_code", "month")

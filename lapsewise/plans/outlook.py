@@ -69,3 +69,8 @@ def retention_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def technical_lapse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lapses owed to debits that failed for technical reasons, so that the plans can be repaired."""
     return outreach.technical_lapse_report(load_panel(spark, data_dir), read_table(spark, data_dir, "payment_events"))
+
+
+def scheme_asset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scheme's assets per month, and how much of them lapsed investors hold."""
+    return returns.scheme_asset_ledger(load_panel(spark, data_dir))

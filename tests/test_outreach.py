@@ -1,4 +1,4 @@
-"""Contact triggers, priorities and technical lapses against plain loops over the same tables."""
+"""Contact triggers, priorities, technical lapses and scheme assets against plain loops over the same tables."""
 
 from __future__ import annotations
 
@@ -139,3 +139,29 @@ def test_empty_panels_give_no_rows(spark):
     none = label_lapses(clean_panel(hand_feed(spark).limit(0)))
     assert outreach.outreach_trigger_comparison(none).count() == 0
     assert outreach.retention_priority_list(none, F.lit(dt.date(2024, 8, 1))).count() == 0
+
+
+def test_scheme_asset_ledger(spark, folder, people):
+    navs, purchases, end = defaultdict(list), defaultdict(list), max(r.month_date for rows in people.values() for r in rows)
+    for rows in people.values():
+        for r in rows:
+            if r.nav_value is not None and 0 < r.nav_value < float("inf"):
+                navs[r.scheme_code, r.month_date].append(r.nav_value)
+    for rows in people.values():
+        at = lapse_at([r.payment_status == "Missed" for r in rows])
+        for r in rows:
+            if r.payment_status == "Paid" and (r.sip_amount or 0) > 0 and (r.scheme_code, r.month_date) in navs:
+                purchases[r.scheme_code].append((r.month_date, r.sip_amount, None if at is None else rows[at].month_date))
+    price_of = {k: sum(v) / len(v) for k, v in navs.items()}
+    want = []
+    for scheme, bought in purchases.items():
+        month, before, units = min(b[0] for b in bought), None, 0.0
+        while month <= end:
+            price = price_of.get((scheme, month), before)
+            gain = units * (price - before) if before else 0.0
+            so_far = [(a / price_of[scheme, m], lapse) for m, a, lapse in bought if m <= month]
+            units = sum(u for u, _ in so_far)
+            lapsed = sum(u for u, lapse in so_far if lapse and lapse <= month)
+            want.append((scheme, month, sum(a for m, a, _ in bought if m == month), gain, units * price, lapsed * price))
+            month, before = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1), price
+    same(outlook.scheme_asset_ledger(spark, folder).collect(), want)
