@@ -1,11 +1,11 @@
-"""Whom to contact, when, and what it may save: triggers, priorities and lapses that are only failed debits."""
+"""Whom to contact, when, and what it may save: triggers, priorities, failed debits and raised amounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.functions.exprs import MISSED, PAID
+from lapsewise.functions.exprs import MISSED, PAID, ticket_band
 from lapsewise.operators.common import INVESTOR, MONTH, investor_window, with_miss_runs
 from lapsewise.operators.lapses import label_lapses
 
@@ -124,3 +124,39 @@ def technical_lapse_report(panel: DataFrame, events: DataFrame, k: int = 3) -> D
     return second.filter((F.col(MONTH) == F.col("lapse_month")) & (later.isNull() | (later > F.col("lapse_month")))).select(
         INVESTOR, "scheme_code", "sip_amount", "lapse_month", later.alias("later_lapse_month"), "technical_misses"
     )
+
+
+def step_up_effect(labelled: DataFrame, end: Column, months: int = 12) -> DataFrame:
+    """Whether investors who raise their amount lapse less in the following ``months`` than their peers.
+
+    An investor steps up once, at the first row above the amount before it.  Peers have
+    a row in the same month with the same category and tenure, an amount in the band that the
+    investor came from, and have not stepped up yet.  Peers are counted by these
+    four values first, so that step-ups are joined with counts, not with people.
+    """
+    so_far = investor_window().rowsBetween(Window.unboundedPreceding, 0)
+    earlier = investor_window().rowsBetween(Window.unboundedPreceding, -1)
+    lapse = F.col("discontinuation_date")
+    rows = (
+        labelled.withColumn("amount", F.last("sip_amount", ignorenulls=True).over(so_far))
+        .withColumn("old", F.last("sip_amount", ignorenulls=True).over(earlier))
+        .withColumn("stepped", F.min(F.when(F.col("sip_amount") > F.col("old"), F.col(MONTH))).over(Window.partitionBy(INVESTOR)))
+        .withColumn("lapses_soon", F.coalesce(lapse <= F.add_months(MONTH, months), F.lit(False)))
+        .filter((lapse.isNull() | (lapse > F.col(MONTH))) & (F.add_months(MONTH, months) <= end))
+    )
+    cell = [MONTH, "sebi_category", "tenure_months", "sip_band"]
+    peers = (
+        rows.filter(F.col("stepped").isNull() | (F.col("stepped") > F.col(MONTH)))
+        .withColumn("sip_band", ticket_band("amount"))
+        .groupBy(*cell)
+        .agg((F.lit(100.0) * F.count_if("lapses_soon") / F.count("*")).alias("peer_pct"))
+    )
+    own_pct = F.when(F.col("peer_pct").isNotNull(), F.when(F.col("lapses_soon"), F.lit(100.0)).otherwise(F.lit(0.0)))
+    return (
+        rows.filter(F.col("stepped") == F.col(MONTH))
+        .withColumn("sip_band", ticket_band("old"))
+        .join(peers, cell, "left")
+        .groupBy("sip_band")
+        .agg(F.count("*").alias("step_ups"), F.count("peer_pct").alias("matched"), F.avg(own_pct).alias("lapse_pct"), F.avg("peer_pct").alias("peer_lapse_pct"))
+        .orderBy("sip_band")
+    )

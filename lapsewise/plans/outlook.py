@@ -74,3 +74,9 @@ def technical_lapse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheme_asset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheme's assets per month, and how much of them lapsed investors hold."""
     return returns.scheme_asset_ledger(load_panel(spark, data_dir))
+
+
+def step_up_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether investors who raise their monthly amount lapse less in the next year than similar ones."""
+    end = read_feed(spark, data_dir).agg(F.max("month_date")).scalar()
+    return outreach.step_up_effect(label_lapses(load_panel(spark, data_dir)), end)

@@ -1,4 +1,4 @@
-"""Contact triggers, priorities, technical lapses and scheme assets against plain loops over the same tables."""
+"""Contact triggers, priorities, technical lapses, scheme assets and step-ups against plain loops over the same tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lapsewise.functions.exprs import BAND_LABELS
 from lapsewise.operators import outreach
 from lapsewise.operators.lapses import label_lapses
 from lapsewise.plans import outlook
@@ -165,3 +166,30 @@ def test_scheme_asset_ledger(spark, folder, people):
             want.append((scheme, month, sum(a for m, a, _ in bought if m == month), gain, units * price, lapsed * price))
             month, before = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1), price
     same(outlook.scheme_asset_ledger(spark, folder).collect(), want)
+
+
+def test_step_up_effect(spark, folder, people):
+    band = lambda a: None if a is None else BAND_LABELS[(a > 1000) + (a > 3000)]
+    next_year = lambda m: m.replace(year=m.year + 1)
+    end, steps, peers, found = max(r.month_date for rows in people.values() for r in rows), [], defaultdict(list), defaultdict(list)
+    for rows, _, lapsed in labelled(people).values():
+        lapse, amount, stepped = rows[-1].month_date if lapsed else None, None, False
+        for tenure, r in enumerate(rows, 1):
+            old, amount = amount, amount if r.sip_amount is None else r.sip_amount
+            rises = not stepped and old is not None and amount > old
+            stepped = stepped or rises
+            soon = lapse is not None and lapse <= next_year(r.month_date)
+            if r.month_date != lapse and next_year(r.month_date) <= end:
+                if rises:
+                    steps.append(((r.month_date, r.sebi_category, tenure, band(old)), soon))
+                elif not stepped:
+                    peers[r.month_date, r.sebi_category, tenure, band(amount)].append(soon)
+    for cell, soon in steps:
+        others = peers.get(cell)
+        found[cell[-1]].append((100 * soon, 100 * sum(others) / len(others)) if others else None)
+    want = []
+    for name, pairs in found.items():
+        matched = [p for p in pairs if p]
+        want.append((name, len(pairs), len(matched), *[sum(v) / len(matched) for v in zip(*matched)]) if matched else (name, len(pairs), 0, None, None))
+    assert want
+    same(outlook.step_up_effect(spark, folder).collect(), want)
