@@ -161,15 +161,22 @@ def duplicate_month_report(feed: DataFrame) -> DataFrame:
     Identical rows are counted first, an aggregate that combines map-side, so
     a hot group of copies collapses before any shuffle; the distinct rows are
     then combined per (investor, month), again map-side before their shuffle.
+    Rows of one investor, month and arrival are told apart by a 64-bit hash of their
+    other columns, which keeps the groups that a task holds small.
     """
-    copies = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    status_key = F.coalesce(normalize_status("payment_status"), F.lit(""))
+    keys = (INVESTOR, MONTH, "received_at")
+    rest = [c for c in FEED_COLUMNS if c not in keys]
+    # The hash passes over NULLs, so it also takes where they are.
+    content = F.xxhash64(*rest, *[F.isnull(c) for c in rest]).alias("_content")
+    status = normalize_status("payment_status")
+    status_key = F.when(status == PAID, 1).when(status == MISSED, 2).otherwise(0).alias("_status")
+    copies = feed.select(*keys, content, status_key).groupBy(*keys, "_content", "_status").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         copies.groupBy(INVESTOR, MONTH)
         .agg(
             F.sum("_copies").cast("bigint").alias("delivered_rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
-            F.size(F.collect_set(status_key)).cast("bigint").alias("distinct_statuses"),
+            sum(F.max((F.col("_status") == s).cast("bigint")) for s in range(3)).alias("distinct_statuses"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
