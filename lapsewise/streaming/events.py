@@ -8,16 +8,9 @@ idempotent, so a replayed micro-batch after a restart changes nothing.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lapsewise.schema import EVENTS_SCHEMA
 from lapsewise.sources.tables import _exists, latest_by_key, merge_partitions
@@ -123,70 +116,41 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("alert_type", T.StringType()),
     ]
 )
-ALERT_STATE = T.StructType([T.StructField("events", T.StringType())])
 ALERT_TABLE_SCHEMA = T.StructType(list(ALERT_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
 ALERT_COLUMNS = ("investor_id", "due_month", "event_id", "alert_type", "bucket")
 
 
-def investor_alerts(history: pd.DataFrame) -> pd.DataFrame:
-    """Alerts of one investor's whole history: run 1 is a first miss, run 3 the lapse.
-
-    Events are ordered by due month, event time and id; a run counts adjacent
-    'Missed' events ending at an event.
-    """
-    h = history.sort_values(["due_month", "event_time", "event_id"], kind="mergesort")
-    missed = (h["payment_status"] == "Missed").to_numpy()
-    run = []
-    current = 0
-    for m in missed:
-        current = current + 1 if m else 0
-        run.append(current)
-    h = h.assign(run=run)
-    out = h[h["run"].isin([1, 3])]
-    return pd.DataFrame(
-        {
-            "due_month": out["due_month"].to_numpy(),
-            "event_id": out["event_id"].to_numpy(),
-            "alert_type": ["first_miss" if r == 1 else "lapse" for r in out["run"]],
-        }
-    )
-
-
-def _alert_state_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per investor: the distinct events seen so far.  Emits the investor's full current alert set.
-
-    A marker row with a NULL event id always comes first, so the sink replaces
-    the investor's stored alerts even when none remain.
-    """
-    seen = json.loads(state.get[0]) if state.exists else []
-    known = {e[0] for e in seen}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if int(row.event_id) in known:
-                continue
-            known.add(int(row.event_id))
-            seen.append([int(row.event_id), row.due_month.isoformat(), pd.Timestamp(row.event_time).isoformat(), row.payment_status])
-    state.update((json.dumps(seen),))
-    history = pd.DataFrame(seen, columns=["event_id", "due_month", "event_time", "payment_status"])
-    history["due_month"] = pd.to_datetime(history["due_month"]).dt.date
-    history["event_time"] = pd.to_datetime(history["event_time"], format="ISO8601")
-    alerts = investor_alerts(history)
-    marker = pd.DataFrame({"due_month": [None], "event_id": [None], "alert_type": [None]})
-    result = pd.concat([marker, alerts], ignore_index=True)
-    result.insert(0, "investor_id", key[0])
-    result["event_id"] = result["event_id"].astype("Int64")
-    yield result
-
-
 def alert_updates(events: DataFrame) -> DataFrame:
-    """Per touched investor, the recomputed alert set (with a marker row) as a stateful stream.
+    """Per touched investor, the recomputed alert set as a stateful stream.
 
-    The state function is shipped to the Python workers by value, so the
-    workers need pandas but not this package installed.
+    The state of the streaming aggregate holds each investor's distinct events, of a
+    resent id the earliest ingest counting.  They are ordered by due month, event time
+    and id; run 1 of adjacent 'Missed' events is a first miss, run 3 the lapse.  A marker
+    row with a NULL event id comes with every investor, so the sink replaces the
+    investor's stored alerts even when none remain.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return events.select("investor_id", "event_id", "due_month", "event_time", "payment_status").groupBy("investor_id").applyInPandasWithState(
-        _alert_state_update, ALERT_SCHEMA, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
+    missed = F.coalesce(F.col("payment_status") == "Missed", F.lit(False)).alias("missed")
+    seen = F.array_sort(F.collect_set(F.struct("event_id", "ingest_time", "due_month", "event_time", missed)))
+    resent = lambda e, i: F.coalesce(F.get("seen", i - 1)["event_id"] == e["event_id"], F.lit(False))
+    ordered = F.array_sort(
+        F.transform(
+            F.filter("seen", lambda e, i: ~resent(e, i)),
+            lambda e: F.struct(*[e[c].alias(c) for c in ("due_month", "event_time", "event_id", "missed")]),
+        )
+    )
+    before = lambda i, n: F.coalesce(F.get("history", i - n)["missed"], F.lit(False))
+
+    def alert(e, i):
+        kind = F.when(~before(i, 1), "first_miss").when(before(i, 2) & ~before(i, 3), "lapse")
+        return F.struct(e["due_month"].alias("due_month"), e["event_id"].alias("event_id"), F.when(e["missed"], kind).alias("alert_type"))
+
+    marker = F.struct(*[F.lit(None).cast(ALERT_SCHEMA[c].dataType).alias(c) for c in ("due_month", "event_id", "alert_type")])
+    return (
+        events.groupBy("investor_id")
+        .agg(seen.alias("seen"))
+        .select("investor_id", ordered.alias("history"))
+        .select("investor_id", F.inline(F.concat(F.array(marker), F.transform("history", alert))))
+        .filter(F.col("alert_type").isNotNull() | F.col("event_id").isNull())
     )
 
 

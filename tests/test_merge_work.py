@@ -38,3 +38,12 @@ def test_duplicate_months_group_by_few_columns(spark):
     assert sorted((r.month_date.month, r.delivered_rows, r.distinct_rows, r.distinct_statuses) for r in report.collect()) == [(1, 3, 2, 1), (2, 3, 3, 3)]
     groups = [line for line in _plan(report).splitlines() if "Aggregate" in line]
     assert groups and not any("scheme_name" in line for line in groups)
+
+
+def test_alert_state_is_an_aggregate(spark):
+    """The events are made up: one is resent, and A's third miss in a row comes last but one."""
+    event = lambda i, month, status, ingest: (i, "A", "S", dt.date(2024, month, 1), status, 1, None, dt.datetime(2024, month, 2), dt.datetime(2024, 9, ingest))
+    rows = [event(4, 4, "Missed", 1), event(1, 1, "Missed", 2), event(1, 1, "Missed", 3), event(3, 3, "Missed", 4), event(2, 2, "Missed", 5), event(5, 5, None, 6), event(6, 6, "Missed", 7)]
+    alerts = ev.alert_updates(spark.createDataFrame(rows, EVENTS_SCHEMA))
+    assert sorted((r.event_id or 0, r.alert_type or "") for r in alerts.collect()) == [(0, ""), (1, "first_miss"), (3, "lapse"), (6, "first_miss")]
+    assert "Pandas" not in _plan(alerts)
