@@ -29,7 +29,7 @@ def _with_part(log: DataFrame, parts: int) -> DataFrame:
 
 def merge_current_profiles(batch: DataFrame, path: str, parts: int = PARTS) -> None:
     """Merges a batch of the log into the table of latest versions at ``path``, one row per investor."""
-    merge_partitions(_with_part(batch, parts), path, "part", lambda rows: _with_part(latest_versions(rows), parts), _CURRENT, tuple(_CURRENT.names))
+    merge_partitions(_with_part(batch, parts), path, "part", ("investor_id",), lambda rows: _with_part(latest_versions(rows), parts), _CURRENT, tuple(_CURRENT.names))
 
 
 def read_current_profiles(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +45,7 @@ def merge_profile_history(batch: DataFrame, path: str, parts: int = PARTS) -> No
     """
     none = {"changed": F.lit(None).cast("boolean"), "valid_to": F.lit(None).cast("timestamp")}
     dated = lambda rows: date_versions(_with_part(resolve_versions(rows), parts))
-    merge_partitions(_with_part(batch, parts).withColumns(none), path, "part", dated, _HISTORY, tuple(_HISTORY.names))
+    merge_partitions(_with_part(batch, parts).withColumns(none), path, "part", ("investor_id",), dated, _HISTORY, tuple(_HISTORY.names))
 
 
 def read_profile_history(spark: SparkSession, path: str) -> DataFrame:

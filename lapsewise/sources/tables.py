@@ -2,9 +2,9 @@
 
 Merges keep a table as a folder of Parquet files partitioned by a column
 (the instalment month for the panel).  A batch rewrites only the partitions
-it touches: those partitions are read back, unioned with the batch, reduced
-to one winning row per key, saved beside the table, and then written over the
-old partitions.  A merge that stopped while it replaced partitions is finished
+it touches: their rows that share a key with the batch are reduced with it to
+one winning row per key, the others stay as they are, and both are saved beside
+the table and then written over the old partitions.  A merge that stopped while it replaced partitions is finished
 from the saved rows before the next one starts.  Re-merging a batch gives the
 same table, so a stopped run can simply be repeated.
 """
@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce as fold
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsewise.schema import FEED_COLUMNS, FEED_SCHEMA
-from lapsewise.sources.feed import clean_panel
+from lapsewise.sources.feed import normalized_feed_columns
 
 
 def panel_table_ddl(schema: T.StructType = FEED_SCHEMA) -> str:
@@ -108,9 +109,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, colum
 
 def _replace_partitions(spark: SparkSession, saved: str, path: str, partition_column: str) -> None:
     """Writes the rows saved by a merge over the table's partitions, then marks the merge as applied."""
-    # Few files for each partition, and several tasks for a large one.
-    rows = spark.read.parquet(saved).hint("rebalance", partition_column)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
+    # The scan packs small files together, so each partition gets few files without a shuffle.
+    spark.read.parquet(saved).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
     fs, mark = _file_system(spark, f"{saved}/_APPLIED")
     fs.create(mark).close()
 
@@ -124,42 +124,58 @@ def finish_stopped_merge(spark: SparkSession, path: str, partition_column: str)
             _replace_partitions(spark, saved, path, partition_column)
 
 
+def _matching(rows: DataFrame, others: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+    """Semi or anti join of ``rows`` with the keys of ``others``; NULL keys match each other."""
+    other = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys])
+    return rows.join(other, fold(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]), how)
+
+
 def merge_partitions(
     batch: DataFrame,
     path: str,
     partition_column: str,
+    keys: tuple[str, ...],
     reduce,
     schema: T.StructType,
     columns: tuple[str, ...],
 ) -> None:
     """Merges ``batch`` into the partitioned table at ``path``, rewriting only touched partitions.
 
-    ``reduce`` maps the union of stored and incoming rows to the rows to keep.
+    ``reduce`` maps the union of stored and incoming rows to the rows to keep.  Only
+    rows that are equal in ``keys`` may bear on each other, so stored rows whose keys
+    the batch lacks are copied without a shuffle; the keys in both are found first.
     The list of touched partition values is collected to the driver; it is
     bounded by the number of partitions, not by the data.  One merge may run at
     a time, and ``reduce`` must leave a row in every touched partition.
     """
     spark = batch.sparkSession
-    incoming = batch.select(*columns).checkpoint()
+    name, exists = uuid.uuid4().hex, _exists(spark, path)
+    staged, saved = f"{path}/_staged/{name}", f"{path}/_merges/{name}"
+    batch = batch.select(*columns)
+    batch.write.parquet(f"{staged}/rows")
+    incoming = spark.read.schema(batch.schema).parquet(f"{staged}/rows")
     touched = [r[0] for r in incoming.select(partition_column).distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, path):
-        finish_stopped_merge(spark, path, partition_column)
-        stored = read_partitioned(spark, path, schema, columns).filter(F.col(partition_column).isin(touched))
-        combined = stored.unionByName(incoming)
-    else:
-        combined = incoming
-    saved = f"{path}/_merges/{uuid.uuid4().hex}"
-    reduce(combined).select(*columns).write.parquet(saved)
-    _replace_partitions(spark, saved, path, partition_column)
-    fs, own = _file_system(spark, saved)
-    fs.delete(own, True)
+    if touched:
+        if exists:
+            finish_stopped_merge(spark, path, partition_column)
+            stored = read_partitioned(spark, path, schema, columns).filter(F.col(partition_column).isin(touched))
+            _matching(stored.select(*keys), incoming, keys, "left_semi").write.parquet(f"{staged}/keys")
+            shared = spark.read.schema(stored.select(*keys).schema).parquet(f"{staged}/keys")
+            changed = reduce(_matching(stored, shared, keys, "left_semi").unionByName(incoming)).select(*columns)
+            merged = changed.unionByName(_matching(stored, shared, keys, "left_anti"))
+        else:
+            merged = reduce(incoming).select(*columns)
+        merged.write.parquet(saved)
+        _replace_partitions(spark, saved, path, partition_column)
+    for folder in (staged, saved):
+        fs, own = _file_system(spark, folder)
+        fs.delete(own, True)
 
 
 def latest_arrival(rows: DataFrame) -> DataFrame:
     """One row per (investor, month): the latest delivery, with the panel's cleaning applied."""
-    return clean_panel(rows)
+    latest = latest_by_key(rows, ["investor_id", "month_date"], "received_at")
+    return latest.select(*normalized_feed_columns(latest))
 
 
 def commit_log_path(path: str) -> str:
@@ -184,7 +200,7 @@ def merge_feed_batch(feed_batch: DataFrame, path: str, batch_id: str) -> None:
     """Merges one raw feed batch into the panel table at ``path``; the latest arrival wins."""
     spark = feed_batch.sparkSession
     last = feed_batch.agg(F.max("received_at").cast("string")).first()[0]
-    merge_partitions(feed_batch, path, "month_date", latest_arrival, FEED_SCHEMA, FEED_COLUMNS)
+    merge_partitions(feed_batch, path, "month_date", ("investor_id", "month_date"), latest_arrival, FEED_SCHEMA, FEED_COLUMNS)
     record_batch(spark, path, batch_id, last or "")
 
 

@@ -35,7 +35,7 @@ def merge_unique_events(batch: DataFrame, table: str) -> None:
     The table is partitioned by due month; a resend has the same due month as
     its original, so only the partitions the batch touches are compared.
     """
-    merge_partitions(batch, table, "due_month", _earliest_ingest, EVENTS_SCHEMA, EVENT_COLUMNS)
+    merge_partitions(batch, table, "due_month", ("event_id",), _earliest_ingest, EVENTS_SCHEMA, EVENT_COLUMNS)
 
 
 def _earliest_ingest(rows: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def status_counts(events: DataFrame) -> DataFrame:
 def merge_counts(batch: DataFrame, epoch: int, table: str) -> None:
     """Upserts the updated count rows of one micro-batch; a newer epoch replaces an older row."""
     stamped = batch.withColumn("epoch", F.lit(epoch).cast("bigint"))
-    merge_partitions(stamped, table, "due_month", _newest_epoch, COUNT_SCHEMA, COUNT_COLUMNS)
+    merge_partitions(stamped, table, "due_month", ("due_month", "scheme_code"), _newest_epoch, COUNT_SCHEMA, COUNT_COLUMNS)
 
 
 def _newest_epoch(rows: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def merge_alerts(batch: DataFrame, table: str, buckets: int = 16) -> None:
         return rows.withColumn("_newest", replaced).filter(F.col("_incoming") == F.col("_newest")).withColumn("_incoming", F.lit(False))
 
     stored_schema = T.StructType(list(ALERT_TABLE_SCHEMA.fields) + [T.StructField("_incoming", T.BooleanType())])
-    merge_partitions(incoming, table, "bucket", reduce, stored_schema, ALERT_COLUMNS + ("_incoming",))
+    merge_partitions(incoming, table, "bucket", ("investor_id",), reduce, stored_schema, ALERT_COLUMNS + ("_incoming",))
 
 
 def miss_alerts(events: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> None:

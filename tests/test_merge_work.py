@@ -47,3 +47,22 @@ def test_alert_state_is_an_aggregate(spark):
     alerts = ev.alert_updates(spark.createDataFrame(rows, EVENTS_SCHEMA))
     assert sorted((r.event_id or 0, r.alert_type or "") for r in alerts.collect()) == [(0, ""), (1, "first_miss"), (3, "lapse"), (6, "first_miss")]
     assert "Pandas" not in _plan(alerts)
+
+
+def test_merge_reduces_only_rows_that_share_a_key(spark):
+    path, reduced = f"{scratch_path(spark, 't-keys')}/t", []
+
+    def latest(rows: DataFrame) -> DataFrame:
+        reduced.append(rows.count())
+        return tables.latest_arrival(rows)
+
+    def merge(*rows: tuple) -> None:
+        batch = spark.createDataFrame(rows, FEED_SCHEMA)
+        tables.merge_partitions(batch, path, "month_date", ("investor_id", "month_date"), latest, FEED_SCHEMA, FEED_COLUMNS)
+
+    merge(*[_delivery(i, 1, 5) for i in (None, "A", "B", "C", "D")])
+    merge(_delivery("A", 1, 6), _delivery("B", 1, 4), _delivery(None, 1, 7), _delivery("E", 1, 1))
+    assert reduced == [5, 7]
+    got = tables.read_partitioned(spark, path, FEED_SCHEMA, FEED_COLUMNS).collect()
+    assert {r.investor_id: r.received_at.day for r in got} == {None: 7, "A": 6, "B": 5, "C": 5, "D": 5, "E": 1}
+    assert len(got) == 6
