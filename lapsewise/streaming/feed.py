@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from lapsewise.functions.exprs import MISSED
 from lapsewise.operators.common import investor_window, running
 from lapsewise.schema import FEED_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA
 from lapsewise.sources.feed import clean_panel
-from lapsewise.sources.tables import _exists, merge_feed_batch, read_partitioned
+from lapsewise.sources.tables import _exists, _file_system, merge_feed_batch, read_partitioned
 
 
 def panel_append(feed_stream: DataFrame, table: str, checkpoint: str, trigger_once: bool = True) -> None:
@@ -86,16 +87,19 @@ def label_month(feed: DataFrame, root: str, month: dt.date, previous: dt.date |
         .withColumn("_lapse_n", F.min(F.when(missed & (F.col("_run") == k), F.col("_n"))).over(Window.partitionBy("investor_id")))
         .filter(F.col("_lapse_n").isNull() | (F.col("_n") <= F.col("_lapse_n")))
         .withColumn("tenure_months", (F.coalesce("pos", F.lit(0)) + F.col("_n")).cast("int"))
-    ).checkpoint()
-    step.select(*PANEL_COLUMNS).write.mode("overwrite").parquet(f"{_rows_path(root)}/run={_month_key(month)}")
-
-    moved = step.groupBy("investor_id").agg(
-        F.max("tenure_months").alias("pos"),
-        F.max_by("_run", "_n").cast("int").alias("run"),
-        F.max(F.when(F.col("_n") == F.col("_lapse_n"), F.col("month_date"))).alias("lapse_month"),
+        .select(
+            *PANEL_COLUMNS,
+            F.col("tenure_months").alias("pos"),
+            F.col("_run").cast("int").alias("run"),
+            F.when(F.col("_n") == F.col("_lapse_n"), F.col("month_date")).alias("lapse_month"),
+        )
     )
-    kept = state.join(moved.select("investor_id"), "investor_id", "left_anti")
-    kept.unionByName(moved).write.mode("overwrite").parquet(_state_path(root, month))
+    # The rows are stored with the state after each, so the new state comes from them and the old one.
+    path = f"{_rows_path(root)}/run={_month_key(month)}"
+    step.write.mode("overwrite").parquet(path)
+    moved = state.unionByName(spark.read.schema(step.schema).parquet(path).select(*STATE_SCHEMA.names))
+    latest = moved.groupBy("investor_id").agg(F.max("pos").alias("pos"), F.max_by("run", "pos").alias("run"), F.max("lapse_month").alias("lapse_month"))
+    latest.write.mode("overwrite").parquet(_state_path(root, month))
 
 
 def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -125,15 +129,23 @@ def incremental_lapse_labeling(feed: DataFrame, root: str, first: dt.date, last:
     """Runs ``label_month`` for each month from ``first`` to ``last``, skipping completed months.
 
     A month counts as completed once its state snapshot is committed; a run
-    that stopped before that is repeated from the previous snapshot.
+    that stopped before that is repeated from the previous snapshot.  The feed is first
+    laid out by month, so that each run scans its own month and not the whole feed.
     """
     spark = feed.sparkSession
     done = completed_months(spark, root)
     months = months_between(first, last)
-    for i, month in enumerate(months):
-        if _month_key(month) in done:
-            continue
-        label_month(feed, root, month, months[i - 1] if i else None, k)
+    due = [m for m in months if _month_key(m) not in done]
+    if due:
+        start = F.trunc("month_date", "month")
+        by_month = f"{root}/feed/{uuid.uuid4().hex}"
+        feed.withColumn("month", start).filter(F.col("month").isin(due)).write.partitionBy("month").parquet(by_month)
+        feed = spark.read.schema(T.StructType([*feed.schema, T.StructField("month", T.DateType())])).parquet(by_month)
+        for month in due:
+            i = months.index(month)
+            label_month(feed.filter(F.col("month") == F.lit(month)), root, month, months[i - 1] if i else None, k)
+        fs, own = _file_system(spark, by_month)
+        fs.delete(own, True)
     return read_labelled(spark, root)
 
 

@@ -66,3 +66,13 @@ def test_merge_reduces_only_rows_that_share_a_key(spark):
     got = tables.read_partitioned(spark, path, FEED_SCHEMA, FEED_COLUMNS).collect()
     assert {r.investor_id: r.received_at.day for r in got} == {None: 7, "A": 6, "B": 5, "C": 5, "D": 5, "E": 1}
     assert len(got) == 6
+
+
+def test_each_labelling_run_scans_its_own_month(spark, monkeypatch):
+    scanned = []
+    files = lambda feed: {r[0].split("month=")[1][:10] for r in feed.select(F.input_file_name()).collect()}
+    monkeypatch.setattr(fd, "label_month", lambda feed, *_: scanned.append(files(feed)))
+    monkeypatch.setattr(fd, "read_labelled", lambda *_: None)
+    rows = spark.createDataFrame([_delivery("A", m, 1) for m in (1, 2, 3)], FEED_SCHEMA)
+    fd.incremental_lapse_labeling(rows, scratch_path(spark, "t-own"), dt.date(2024, 1, 1), dt.date(2024, 3, 1))
+    assert scanned == [{"2024-01-01"}, {"2024-02-01"}, {"2024-03-01"}]
