@@ -15,7 +15,7 @@ import json
 import uuid
 from functools import reduce as fold
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,10 @@ def load_panel_table(
     name = create_panel_table(spark, table, database, location, buckets)
     # Each bucket is then written by one task, not by every task.
     by_bucket = [buckets, "investor_id"] if buckets else ["investor_id"]
-    staged = panel.select(*FEED_COLUMNS).repartition(*by_bucket).checkpoint()
-    expected = staged.count()
-    staged.write.insertInto(name, overwrite=True)
+    sent = Observation()
+    rows = panel.select(*FEED_COLUMNS).repartition(*by_bucket).observe(sent, F.count(F.lit(1)).alias("rows"))
+    rows.write.insertInto(name, overwrite=True)
+    expected = sent.get["rows"]
     spark.catalog.refreshTable(name)
     loaded = scan_panel_table(spark, name)
     got = loaded.count()

@@ -76,3 +76,11 @@ def test_each_labelling_run_scans_its_own_month(spark, monkeypatch):
     rows = spark.createDataFrame([_delivery("A", m, 1) for m in (1, 2, 3)], FEED_SCHEMA)
     fd.incremental_lapse_labeling(rows, scratch_path(spark, "t-own"), dt.date(2024, 1, 1), dt.date(2024, 3, 1))
     assert scanned == [{"2024-01-01"}, {"2024-02-01"}, {"2024-03-01"}]
+
+
+@pytest.mark.parametrize("rows", [3, 0])
+def test_panel_load_writes_the_rows_once(spark, monkeypatch, rows):
+    panel = spark.createDataFrame([_delivery("A", m + 1, 1) for m in range(rows)], FEED_SCHEMA)
+    monkeypatch.setattr(type(panel), "checkpoint", lambda *_: pytest.fail("the rows are stored a second time"))
+    loaded = tables.load_panel_table(panel, table=f"panel_once_{rows}", database="lapsewise_once", location=scratch_path(spark, "wh"), buckets=2)
+    assert loaded.count() == rows
