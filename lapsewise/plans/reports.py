@@ -18,8 +18,8 @@ from lapsewise.operators import churn, cohorts, distributions, explore, lapses,
 from lapsewise.plans.analyses import SLICE_CATEGORIES, SLICE_COHORTS, SLICE_TIERS
 from lapsewise.session import checkpoint_root, scratch_path
 from lapsewise.sources.export import export_tables, publish_tables
-from lapsewise.sources.feed import load_panel
-from lapsewise.sources.tables import load_panel_table
+from lapsewise.sources.feed import load_panel, read_feed
+from lapsewise.sources.tables import latest_arrival, load_panel_table
 
 
 def sql_script_tables(panel: DataFrame) -> dict[str, DataFrame]:
@@ -84,7 +84,7 @@ def _refresh(spark: SparkSession, data_dir: str, name: str, build, fmt: str = "p
     root = scratch_path(spark, name)
     database = f"lapsewise_{uuid.uuid4().hex[:8]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    panel = load_panel_table(load_panel(spark, data_dir), database=database, location=f"{root}/warehouse", buckets=buckets)
+    panel = load_panel_table(latest_arrival(read_feed(spark, data_dir)), database=database, location=f"{root}/warehouse", buckets=buckets)
     manifest = export_tables(spark, build(panel), f"{root}/tables", fmt)
     spark.sql(f"DROP DATABASE {database} CASCADE")
     return manifest

@@ -174,7 +174,10 @@ def merge_partitions(
 
 
 def latest_arrival(rows: DataFrame) -> DataFrame:
-    """One row per (investor, month): the latest delivery, with the panel's cleaning applied."""
+    """The clean panel with all its columns: per (investor, month) the latest delivery.
+
+    Its row is taken whole, which shuffles less than ``clean_panel`` when every column is wanted.
+    """
     latest = latest_by_key(rows, ["investor_id", "month_date"], "received_at")
     return latest.select(*normalized_feed_columns(latest))
 
