@@ -51,8 +51,12 @@ def _month_number(c):
 
 def risk_features(panel: DataFrame, cutoff: dt.date) -> DataFrame:
     """Per investor with a row in the cutoff month: features from rows up to the cutoff only."""
-    past = panel.filter(F.col(MONTH) <= F.lit(cutoff))
-    runs = with_miss_runs(past)
+    return features_from_runs(with_miss_runs(panel.filter(F.col(MONTH) <= F.lit(cutoff))), cutoff)
+
+
+def features_from_runs(runs: DataFrame, cutoff: dt.date) -> DataFrame:
+    """``risk_features`` from rows that have their ``miss_run``, which no later row changes."""
+    runs = runs.filter(F.col(MONTH) <= F.lit(cutoff))
     months_back = _month_number(F.lit(cutoff)) - _month_number(F.col(MONTH))
     missed = F.col("payment_status") == MISSED
     per = runs.groupBy(INVESTOR).agg(
@@ -131,8 +135,9 @@ def risk_score_backtest(panel: DataFrame, cutoffs: tuple[dt.date, ...], horizon:
     At each cutoff a model is trained anew on snapshots of ``lookbacks`` months
     before, whose following ``horizon`` months had passed by then, and scores the
     investors with a row at the cutoff and no lapse yet.  Snapshots hold only rows up
-    to their month, and each is made once for all cutoffs that use it.  Scores have
-    four decimals.
+    to their month, and each is made once for all cutoffs that use it.  The rows are
+    stored by investor with their runs of misses, so each snapshot is one aggregate that
+    combines them before its shuffle.  Scores have four decimals.
     """
     if min(lookbacks) < horizon:
         raise ValueError("a snapshot can only teach what had happened by the cutoff")
@@ -141,13 +146,13 @@ def risk_score_backtest(panel: DataFrame, cutoffs: tuple[dt.date, ...], horizon:
     columns = (INVESTOR, MONTH, "payment_status", "sip_amount", "sebi_category", "city_tier")
     lapse = label_lapses(panel).groupBy(INVESTOR).agg(F.max("discontinuation_date").alias("lapse"))
     lapse.write.parquet(f"{path}/lapses")
-    panel.select(*columns).repartition(INVESTOR).write.parquet(f"{path}/panel")
-    panel, lapse = spark.read.parquet(f"{path}/panel"), spark.read.parquet(f"{path}/lapses")
+    with_miss_runs(panel.select(*columns)).select(*columns, "miss_run").write.parquet(f"{path}/runs")
+    runs, lapse = spark.read.parquet(f"{path}/runs"), spark.read.parquet(f"{path}/lapses")
 
     snapshots = {add_months(c, -back) for c in cutoffs for back in (0, *lookbacks)}
     for day in sorted(snapshots):
         coming = F.coalesce(F.col("lapse") <= F.lit(add_months(day, horizon)), F.lit(False)).cast("double")
-        known = risk_features(panel, day).join(lapse, INVESTOR).filter(F.col("lapse").isNull() | (F.col("lapse") > F.lit(day)))
+        known = features_from_runs(runs, day).join(lapse, INVESTOR).filter(F.col("lapse").isNull() | (F.col("lapse") > F.lit(day)))
         known.withColumn("label", coming).drop("lapse").write.parquet(f"{path}/snapshots/day={day}")
 
     at = lambda *days: spark.read.parquet(*[f"{path}/snapshots/day={d}" for d in days])

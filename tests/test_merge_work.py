@@ -84,3 +84,12 @@ def test_panel_load_writes_the_rows_once(spark, monkeypatch, rows):
     monkeypatch.setattr(type(panel), "checkpoint", lambda *_: pytest.fail("the rows are stored a second time"))
     loaded = tables.load_panel_table(panel, table=f"panel_once_{rows}", database="lapsewise_once", location=scratch_path(spark, "wh"), buckets=2)
     assert loaded.count() == rows
+
+
+def test_runs_of_misses_serve_every_cutoff(spark):
+    panel = clean_panel(hand_feed(spark))
+    runs = with_miss_runs(panel)
+    for month in (2, 4, 6):
+        cutoff = dt.date(2024, month, 1)
+        ok, difference = rows_match(scoring.features_from_runs(runs, cutoff).collect(), scoring.risk_features(panel, cutoff).collect())
+        assert ok, difference
