@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +91,34 @@ def test_backoff_scores_follow_the_definition(spark, monkeypatch, common, listed
     assert (got[43].n_words, got[43].log_score, got[43].perplexity) == (0, 0, None) and got[42].n_words == 3
 
 
+def test_backoff_scores_of_texts_without_words_and_of_text_ids(spark):
+    empty = spark.createDataFrame([("a", ""), ("b", None)], "doc_id string, text string")
+    assert [tuple(r) for r in backoff_lm.score(empty).orderBy("doc_id").collect()] == [("a", 0, 0.0, None), ("b", 0, 0.0, None)]
+    texts = {"a": "x y z x y", "b": "x y", "c": "z"}
+    got = {r.doc_id: r.log_score for r in backoff_lm.score(spark.createDataFrame([*texts.items()], "doc_id string, text string")).collect()}
+    assert got == pytest.approx(backoff_scores(texts))
+
+
+def test_backoff_scores_shuffle_few_bytes_a_word(tmp_path):
+    # Files of a shuffle stay in the session's local folder until its data is dropped, so a process of its own is measured.
+    code = """
+import os, random, sys
+from lapsewise.llm import backoff_lm
+from lapsewise.session import build_session
+top = sys.argv[1]
+conf = {"spark.local.dir": top + "/local", "spark.checkpoint.dir": top + "/shared", "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+spark = build_session("shuffle-size", "local[2]", conf)
+pick = random.Random(3)
+texts = [(i, " ".join(str(int(pick.paretovariate(0.6))) for _ in range(500))) for i in range(600)]
+scores = backoff_lm.score(spark.createDataFrame(texts, "doc_id long, text string"))
+rows = scores.collect()
+print(len(rows), sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(top + "/local") for f in names if f.startswith("shuffle_")))
+"""
+    done = subprocess.run([sys.executable, "-c", code, str(tmp_path)], cwd=Path(__file__).parents[2], capture_output=True, text=True, check=True)
+    rows, size = map(int, done.stdout.split()[-2:])
+    assert rows == 600 and 0 < size < 2 * 600 * 500
+
+
 def test_spans_equal_plain_patterns():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
