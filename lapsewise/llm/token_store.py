@@ -9,6 +9,7 @@ atomic, retried tasks leave no traces and any store that Spark knows will do.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -84,19 +85,21 @@ class Encoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([_WIDE, *special])
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text and all ids in order.
 
         Texts with one blank before them and none behind are encoded GROUP at a time,
         since the library spends more on a call than on a word.  No token reaches
         across such a blank, and the lengths of the tokens tell the texts apart again.
         """
-        joined = np.fromiter((len(t) > 1 and t[0] == " " and not (t[1].isspace() or t[-1].isspace()) for t in texts), bool, len(texts))
-        words = [texts[i] for i in np.flatnonzero(joined)]
-        flat = self._ids(["".join(words[i : i + GROUP]) for i in range(0, len(words), GROUP)])[1]
-        ends = np.cumsum(pc.binary_length(pa.array(words, pa.large_string())).to_numpy())
-        sizes = np.diff(np.searchsorted(np.cumsum(self.token_bytes[flat]), ends, side="right"), prepend=0)
-        rest_sizes, rest = self._ids([texts[i] for i in np.flatnonzero(~joined)])
+        lengths = pc.binary_length(texts).to_numpy()
+        blanks = lengths - pc.binary_length(pc.utf8_trim_whitespace(texts)).to_numpy()
+        joined = (lengths > 1) & (blanks == 1) & pc.starts_with(texts, " ").to_numpy(zero_copy_only=False)
+        words = texts.filter(pa.array(joined))
+        groups = pa.array(np.append(np.arange(0, len(words), GROUP), len(words)), pa.int32())
+        flat = self._ids(pc.binary_join(pa.ListArray.from_arrays(groups, words), pa.scalar("", words.type)).to_pylist())[1]
+        sizes = np.diff(np.searchsorted(np.cumsum(self.token_bytes[flat]), np.cumsum(lengths[joined]), side="right"), prepend=0)
+        rest_sizes, rest = self._ids(texts.filter(pa.array(~joined)).to_pylist())
         order = np.argsort(np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)]))
         counts, flat = np.concatenate([sizes, rest_sizes]), np.concatenate([flat, rest])
         starts = np.cumsum(counts) - counts
@@ -115,7 +118,7 @@ class Encoder:
         apart = np.zeros(len(texts), bool)
         apart[whole] = True
         sizes, ids = self.table.encode_texts(pc.if_else(pa.array(apart), "", texts))
-        own_sizes, own_ids = self._encode(texts.take(pa.array(whole)).to_pylist())
+        own_sizes, own_ids = self._encode(texts.take(pa.array(whole)).cast(pa.large_string()))
         starts = np.cumsum(sizes) - sizes
         starts[whole] = len(ids) + np.cumsum(own_sizes) - own_sizes
         sizes[whole] = own_sizes
@@ -126,9 +129,13 @@ _TABLES: dict[int, Encoder] = {}
 
 
 def _table(spec: str) -> Encoder:
-    """The worker's encoder for a vocabulary, kept from task to task."""
+    """The worker's encoder for a vocabulary, kept from task to task.
+
+    Each core has a task of its own, so the library starts no threads unless the environment asks for them.
+    """
     key = hash(spec)
     if key not in _TABLES:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _TABLES[key] = Encoder(spec)
     return _TABLES[key]
 

@@ -146,11 +146,11 @@ class ChunkEncoder:
         self.special = {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
         self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
-    def __call__(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each chunk and all ids in order."""
         words: dict[str, int] = {}
         listed, counts = [], np.zeros(len(chunks), np.int64)
-        for i, chunk in enumerate(chunks):
+        for i, chunk in enumerate(chunks.to_pylist()):
             own = self._words(chunk)
             counts[i] = len(own)
             listed += [w if isinstance(w, int) else words.setdefault(w, len(words)) for w in own]

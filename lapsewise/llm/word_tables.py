@@ -1,8 +1,8 @@
 """Encodes texts through a table of their distinct chunks, the pieces between blanks.
 
 Subword tokenizers never join letters across a blank, so a chunk needs encoding
-once.  Arrow splits the texts and numbers their distinct chunks; a table keeps the
-ids of the chunks seen so far as flat arrays, and numpy gathers each text's ids.
+once.  Arrow splits the texts, numbers their distinct chunks and finds those seen
+before; a table keeps their ids as flat arrays, and numpy gathers each text's ids.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of memory that a table may take before it drops chunks, and those of a chunk besides its text and ids.
-TABLE_BYTES, CHUNK_BYTES = 96 << 20, 160
+TABLE_BYTES, CHUNK_BYTES = 96 << 20, 100
 #: Bytes of text encoded at a time.
 SLICE_BYTES = 8 << 20
 #: Chunks gathered at a time.
@@ -56,46 +56,38 @@ class ChunkTable:
     TABLE_BYTES keeps only the chunks used most since it last did.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], joint: str = ""):
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], joint: str = ""):
         self.encode, self.joint = encode, joint
-        self.numbers: dict[str, int] = {}
+        self.chunks = pa.array([], pa.large_string())
         self.sizes, self.starts, self.uses, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.text_bytes = 0
 
     def held_bytes(self) -> int:
-        """About how much memory the chunks take."""
-        return CHUNK_BYTES * len(self.numbers) + self.text_bytes + self.ids.nbytes
+        """About how much memory the chunks take, with the index that Arrow builds to look them up."""
+        return CHUNK_BYTES * len(self.chunks) + 2 * int(_lengths(self.chunks).sum()) + self.ids.nbytes
 
     def _shrink(self) -> None:
         """Keeps the most used chunks, up to a quarter of the bytes allowed."""
-        chunks = list(self.numbers)
         order = np.argsort(-self.uses, kind="stable")
-        lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        cost = np.cumsum((CHUNK_BYTES + lengths + 4 * self.sizes)[order])
+        cost = np.cumsum((CHUNK_BYTES + 2 * _lengths(self.chunks) + 4 * self.sizes)[order])
         keep = order[: np.searchsorted(cost, TABLE_BYTES // 4)]
-        self.numbers = {chunks[i]: n for n, i in enumerate(keep.tolist())}
+        self.chunks = self.chunks.take(pa.array(keep))
         self.ids = ragged_take(self.starts[keep], self.sizes[keep], self.ids)
         self.sizes, self.uses = self.sizes[keep], np.zeros(len(keep), np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.text_bytes = int(lengths[keep].sum())
-
-    def _lookup(self, chunks: pa.Array, joint: str = "") -> np.ndarray:
-        """The number of each chunk with ``joint`` before it; new ones are encoded first."""
-        coded = chunks.dictionary_encode()
-        texts = [joint + c for c in coded.dictionary.to_numpy(zero_copy_only=False).tolist()]
-        get = self.numbers.get
-        at = np.array([get(t, -1) for t in texts], np.int64)
+
+    def _lookup(self, chunks: pa.Array) -> np.ndarray:
+        """The number of each of these distinct chunks; new ones are encoded first."""
+        at = pc.fill_null(pc.index_in(chunks, value_set=self.chunks), -1).to_numpy().astype(np.int64)
         new = np.flatnonzero(at < 0)
         if len(new):
-            fresh = [texts[i] for i in new.tolist()]
+            fresh = chunks.take(pa.array(new))
             sizes, ids = self.encode(fresh)
             at[new] = np.arange(len(self.sizes), len(self.sizes) + len(new))
-            self.numbers.update(zip(fresh, at[new].tolist()))
+            self.chunks = pa.concat_arrays([self.chunks, fresh])
             self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids.astype(np.int32)])
             self.starts = np.cumsum(self.sizes) - self.sizes
             self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
-            self.text_bytes += sum(map(len, fresh))
-        return at[coded.indices.to_numpy()]
+        return at
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids one after the other; NULL counts as empty."""
@@ -104,14 +96,26 @@ class ChunkTable:
         if not len(texts):
             return np.zeros(0, np.int64), np.zeros(0, np.int32)
         parts = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")
-        counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
-        flat = parts.flatten()
-        at = self._lookup(flat, self.joint)
-        ends = np.cumsum(counts)
+        ends = np.cumsum(pc.list_value_length(parts).to_numpy().astype(np.int64))
+        starts = np.insert(ends[:-1], 0, 0)
+        coded = parts.flatten().dictionary_encode()
+        at, chunks = coded.indices.to_numpy(), coded.dictionary
         if self.joint:
-            first = ends - counts
-            at[first] = self._lookup(flat.take(pa.array(first)))
+            # A text's first chunk has an entry of its own; only the forms that occur are looked up.
+            at = at.copy()
+            at[starts] += len(chunks)
+            occurs = np.bincount(at, minlength=2 * len(chunks)) > 0
+            joint, nothing = pa.array([self.joint, ""], chunks.type)
+            joined = pc.binary_join_element_wise(joint, chunks, nothing)
+            chunks = pa.concat_arrays([joined, chunks]).filter(pa.array(occurs))
+            at = (np.cumsum(occurs) - 1)[at]
+        at = self._lookup(chunks)[at]
         self.uses += np.bincount(at, minlength=len(self.uses))
         sizes = self.sizes[at]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        return total[ends] - total[ends - counts], ragged_take(self.starts[at], sizes, self.ids)
+        return total[ends] - total[starts], ragged_take(self.starts[at], sizes, self.ids)
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    """The bytes of each text."""
+    return pc.binary_length(texts).to_numpy()

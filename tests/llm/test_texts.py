@@ -225,6 +225,22 @@ def test_encoders_stay_within_their_memory(monkeypatch):
         assert len(held) > 15 and max(held[:-1]) < 200_000 + 20_000 * 50
 
 
+def test_chunks_are_encoded_once_and_only_as_they_occur():
+    """A text's first chunk has no blank before it, so it isn't encoded with one."""
+    seen = []
+
+    def encode(chunks):
+        seen.extend(map(str, chunks))
+        return np.ones(len(chunks), np.int64), np.arange(len(seen) - len(chunks), len(seen))
+
+    table = word_tables.ChunkTable(encode, joint=" ")
+    for texts in (["one two two", "two three", None], ["three two", "one"]):
+        sizes, ids = table.encode_texts(pa.array(texts))
+        assert sizes.tolist() == [len((t or "").split(" ")) for t in texts]
+        assert "".join(seen[i] for i in ids) == "".join(t or "" for t in texts)
+    assert sorted(seen) == ["", " three", " two", "one", "three", "two"]
+
+
 def test_long_numbers_are_no_addresses():
     automaton = pii.build_automaton()
     zeros = "0" * 5000
