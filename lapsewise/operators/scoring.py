@@ -137,7 +137,9 @@ def risk_score_backtest(panel: DataFrame, cutoffs: tuple[dt.date, ...], horizon:
     investors with a row at the cutoff and no lapse yet.  Snapshots hold only rows up
     to their month, and each is made once for all cutoffs that use it.  The rows are
     stored by investor with their runs of misses, so each snapshot is one aggregate that
-    combines them before its shuffle.  Scores have four decimals.
+    combines them before its shuffle.  Scores have four decimals.  Each model is saved
+    and loaded before it scores: a freshly trained one keeps its training summary and with
+    it the session, which cannot go to the tasks once any query in it was observed.
     """
     if min(lookbacks) < horizon:
         raise ValueError("a snapshot can only teach what had happened by the cutoff")
@@ -161,7 +163,11 @@ def risk_score_backtest(panel: DataFrame, cutoffs: tuple[dt.date, ...], horizon:
         past, now = at(*[add_months(cutoff, -back) for back in lookbacks]), at(cutoff)
         both = past.agg(F.count_distinct("label")).first()[0] == 2
         chance = vector_to_array("probability")[1]
-        scored = risk_pipeline().fit(past).transform(now).withColumn("score", F.round(chance, 4)) if both else now.withColumn("score", F.lit(0.0))
+        if both:
+            risk_pipeline().fit(past).save(model := f"{path}/models/{cutoff}")
+            scored = PipelineModel.load(model).transform(now).withColumn("score", F.round(chance, 4))
+        else:
+            scored = now.withColumn("score", F.lit(0.0))
         parts.append(scored.select(F.lit(cutoff).alias("cutoff_month"), "label", "total_missed", "score"))
     scored = reduce(DataFrame.union, parts)
     scored.write.parquet(f"{path}/scores")

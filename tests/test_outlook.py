@@ -14,7 +14,9 @@ from lapsewise.functions.exprs import BAND_LABELS
 from lapsewise.operators import returns, scoring, survival
 from lapsewise.operators.lapses import label_lapses
 from lapsewise.plans import outlook
+from lapsewise.schema import FEED_SCHEMA
 from lapsewise.sources.feed import load_panel, read_feed, read_table
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tests.compare_rows import rows_match
 from tests.panel_loops import histories, miss_runs
@@ -225,6 +227,18 @@ def test_backtest_beats_the_missed_count(spark, sf001):
         assert r.score_auc >= 0.70 and r.score_auc > r.missed_count_auc
 
 
+def test_backtest_in_a_session_with_an_observed_query(spark):
+    """Models still score after any query of the session was observed, as loading the panel table does."""
+    spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
+    rows = []  # made up for the test: five investors for each history, one letter a month
+    for i, payments in enumerate(["PMPMMM", "PPPPMPMMM", "PPPPPPPPP"] * 5):
+        for m, paid in enumerate(payments, 1):
+            status = "Paid" if paid == "P" else "Missed"
+            rows.append((f"I{i:02d}", "S", "S", "Equity", dt.date(2024, m, 1), m, 500, status, None, None, "Tier 1", None, 0, None, dt.datetime(2024, m, 5)))
+    found = scoring.risk_score_backtest(spark.createDataFrame(rows, FEED_SCHEMA), (dt.date(2024, 6, 1),), 3, (3,)).collect()
+    assert [tuple(r) for r in found] == [(dt.date(2024, 6, 1), 10, 5, 1.0, 1.0)]
+
+
 def test_empty_feed(spark, sf001):
     feed = read_feed(spark, sf001).limit(0)
     from lapsewise.operators import forecast, restatement
