@@ -201,11 +201,14 @@ def record_batch(spark: SparkSession, path: str, batch_id: str, last_arrival: st
 
 
 def merge_feed_batch(feed_batch: DataFrame, path: str, batch_id: str) -> None:
-    """Merges one raw feed batch into the panel table at ``path``; the latest arrival wins."""
-    spark = feed_batch.sparkSession
-    last = feed_batch.agg(F.max("received_at").cast("string")).first()[0]
-    merge_partitions(feed_batch, path, "month_date", ("investor_id", "month_date"), latest_arrival, FEED_SCHEMA, FEED_COLUMNS)
-    record_batch(spark, path, batch_id, last or "")
+    """Merges one raw feed batch into the panel table at ``path``; the latest arrival wins.
+
+    The last arrival is found while the merge reads the batch, which it does once.
+    """
+    arrival = Observation()
+    observed = feed_batch.observe(arrival, F.max("received_at").cast("string").alias("last"))
+    merge_partitions(observed, path, "month_date", ("investor_id", "month_date"), latest_arrival, FEED_SCHEMA, FEED_COLUMNS)
+    record_batch(feed_batch.sparkSession, path, batch_id, arrival.get["last"] or "")
 
 
 def arrival_batches(feed: DataFrame, unit: str = "quarter") -> list[tuple[str, DataFrame]]:

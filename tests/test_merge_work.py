@@ -59,6 +59,20 @@ def test_merge_reduces_only_rows_that_share_a_key(spark):
     assert len(got) == 6
 
 
+def test_merge_reads_a_batch_once(spark):
+    """The deliveries are made up: one comes twice, some lack an investor or an arrival time, and a batch may be empty."""
+    path = f"{scratch_path(spark, 't-once')}/t"
+    late = [_delivery("A", 1, 5), _delivery("A", 1, 5), _delivery(None, 2, 3), _delivery("B", 1, 1, received_at=None)]
+    batches = {"late": late, "undated": [_delivery("C", 1, 1, received_at=None)], "empty": []}
+    for name, rows in batches.items():
+        read = spark.sparkContext.accumulator(0)
+        counted = spark.sparkContext.parallelize(rows, 2).map(lambda r, read=read: (read.add(1), r)[1])
+        tables.merge_feed_batch(spark.createDataFrame(counted, FEED_SCHEMA), path, name)
+        assert read.value == len(rows)
+    assert tables.committed_batches(spark, path) == {"late": "2024-06-05 00:00:00", "undated": "", "empty": ""}
+    assert tables.read_partitioned(spark, path, FEED_SCHEMA, FEED_COLUMNS).count() == 4
+
+
 def test_alert_state_is_an_aggregate(spark):
     """The events are made up: one is resent, and A's third miss in a row comes last but one."""
     event = lambda i, month, status, ingest: (i, "A", "S", dt.date(2024, month, 1), status, 1, None, dt.datetime(2024, month, 2), dt.datetime(2024, 9, ingest))
