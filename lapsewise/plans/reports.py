dashboard_slice_refresh: take only the columns that the dashboard shows

Symptom: publishing the dashboard for a slice shuffled 503 MB for a 0.06 GB feed.
Evidence: two shuffles made up nearly all of it, 328 MB to select the latest deliveries and 171 MB to find cohorts; both carried NAV, age, occupation and arrival time, which none of the seven tables uses.
Fix: the refresh selects the 11 columns that the tables read before it slices the panel, so the other four are neither read nor shuffled nor saved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 828 s, shuffle 5.39 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 3248 -> 3168 s, shuffle 33.28 -> 18.80 GB, spill 5.95 -> 4.30 GB, read 3.70 -> 2.24 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 1107 -> 973 MB; with hot keys, at 1 GB of input CPU 837 -> 762 s, shuffle 5.39 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -21,6 +21,21 @@ from lapsewise.sources.export import export_tables, publish_tables
 from lapsewise.sources.feed import load_panel, read_feed
 from lapsewise.sources.tables import latest_arrival, load_panel_table
 
+#: The panel columns that ``dashboard_tables`` reads.
+DASHBOARD_COLUMNS = (
+    "investor_id",
+    "scheme_code",
+    "scheme_name",
+    "sebi_category",
+    "month_date",
+    "tenure_months",
+    "sip_amount",
+    "payment_status",
+    "city_tier",
+    "discontinued",
+    "discontinuation_date",
+)
+
 
 def sql_script_tables(panel: DataFrame) -> dict[str, DataFrame]:
     """The eight analyses of the project's SQL script."""
@@ -116,12 +131,13 @@ def refresh_slice(
     """Publishes the dashboard's tables for chosen cohorts, tiers and categories as ``database.<table>``.
 
     An earlier refresh there is replaced, whatever its slice was.  All figures come from
-    the slice's rows, but cohorts are those of the whole panel.  Returns the published
+    the slice's rows, but cohorts are those of the whole panel.  Only the columns that the
+    tables need are taken from the panel, sliced and kept.  Returns the published
     investor detail table.
     """
     spark = panel.sparkSession
     path = scratch_path(spark, "dashboard-slice")
-    explore.slice_panel(panel, cohorts, city_tiers, categories, keep_cohort=True).write.parquet(path)
+    explore.slice_panel(panel.select(*DASHBOARD_COLUMNS), cohorts, city_tiers, categories, keep_cohort=True).write.parquet(path)
     publish_tables(spark, dashboard_tables(spark.read.parquet(path)), database, folder)
     return spark.table(f"{database}.investor_detail")
 

@@ -8,10 +8,11 @@ import pytest
 
 from lapsewise.operators import explore
 from lapsewise.plans import reports
+from lapsewise.schema import FEED_COLUMNS, FEED_SCHEMA
 from lapsewise.session import scratch_path
 from lapsewise.sources.feed import clean_panel, load_panel
 from tests.compare_rows import rows_match
-from tests.hand_panel import hand_feed
+from tests.hand_panel import hand_feed, hand_rows
 
 BUILDERS = {
     "churn_sql_report": reports.sql_script_tables,
@@ -73,3 +74,19 @@ def test_slice_keeps_cohorts_of_the_whole_panel(spark):
     assert (retention.cohort_month, retention.month_1) == (dt.date(2024, 1, 1), None)
     assert explore.slice_panel(moved, city_tiers=["Tier 1"]).columns == moved.columns
     spark.sql("DROP DATABASE moved_test CASCADE")
+
+
+def test_slice_takes_only_what_the_dashboard_shows(spark, monkeypatch):
+    """Three deliveries made up for the test lack an investor, a status or an amount."""
+    rows = hand_rows()
+    blank = {"investor_id": (0, 7), "payment_status": (3,), "sip_amount": (12,)}
+    odd = [tuple(None if i in blank.get(c, ()) else v for c, v in zip(FEED_COLUMNS, r)) for i, r in enumerate(rows)]
+    panel = clean_panel(spark.createDataFrame(odd + odd[:9], FEED_SCHEMA))
+    chosen, build, columns = {"city_tiers": ["Tier 1", "Tier 2"], "categories": ["Equity"]}, reports.dashboard_tables, []
+    monkeypatch.setattr(reports, "dashboard_tables", lambda sliced: columns.extend(sliced.columns) or build(sliced))
+    reports.refresh_slice(panel, "narrow_test", scratch_path(spark, "published"), **chosen)
+    for table, wanted in build(explore.slice_panel(panel, **chosen, keep_cohort=True)).items():
+        ok, difference = rows_match(spark.table(f"narrow_test.{table}").collect(), wanted.collect())
+        assert ok, (table, difference)
+    assert not {"nav_value", "age", "occupation_type", "received_at"} & set(columns)
+    spark.sql("DROP DATABASE narrow_test CASCADE")
