@@ -9,6 +9,9 @@ from lapsewise.operators.common import INVESTOR, MONTH, investor_window
 from lapsewise.schema import PANEL_COLUMNS
 from lapsewise.functions.exprs import is_missed
 
+#: Panel columns that ``label_lapses`` derives; what a panel holds there plays no part.
+LABEL_COLUMNS = ("tenure_months", "discontinued", "discontinuation_date")
+
 
 def label_lapses(panel: DataFrame, k: int = 3, truncate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Applies the k-consecutive-miss lapse rule to each investor's history.

@@ -8,12 +8,14 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapsewise.functions.exprs import trim_ws
 from lapsewise.operators.backfill import backfill_panel
+from lapsewise.operators.lapses import LABEL_COLUMNS
 from lapsewise.operators.profiles import current_investor_profile, investor_profile_history
 from lapsewise.plans import loading, outlook
-from lapsewise.schema import PANEL_COLUMNS, TABLE_SCHEMAS
+from lapsewise.schema import CSV_LINES_SCHEMA, FEED_SCHEMA, PANEL_COLUMNS, PANEL_SCHEMA, TABLE_SCHEMAS
 from lapsewise.session import scratch_path
 from lapsewise.sources import profile_tables
 from lapsewise.sources.feed import clean_panel, load_panel, read_table
@@ -79,6 +81,22 @@ def test_backfill_by_hand(spark):
     ])
 
 
+def test_backfill_carries_no_old_labels(spark):
+    """The rows are made up: some lack an investor, status or texts, and all hold labels that their payments contradict."""
+    row = lambda investor, month, status: (investor, "X", None, None, dt.date(2024, month, 1), 40, None, status, None, None, None, None, 1, dt.date(2020, 1, 1))
+    arrived = [(*row(*r), dt.datetime(2024, 6, 1)) for r in ((None, 1, "Missed"), (None, 2, None), ("A", 2, "Paid"), ("A", 2, "Paid"))]
+    exported = [("a", line, *row(*r)) for line, r in enumerate((("A", 1, "Missed"), ("A", 1, None), ("A", 2, "Missed")))]
+    exports = spark.createDataFrame(exported, T.StructType([*CSV_LINES_SCHEMA[:2], *PANEL_SCHEMA]))
+    filled = backfill_panel(clean_panel(spark.createDataFrame(arrived, FEED_SCHEMA)), exports)
+    got = filled.select("investor_id", F.month("month_date"), "tenure_months", "payment_status", "discontinued", "discontinuation_date", "source").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (None, 1, 1, "Missed", 0, None, "feed"), (None, 2, 2, None, 0, None, "feed"),
+        ("A", 1, 1, None, 0, None, "export"), ("A", 2, 2, "Paid", 0, None, "feed"),
+    ], key=str)
+    groups = [line for line in filled._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert len(groups) == 2 and not any(c in line for c in LABEL_COLUMNS for line in groups)
+
+
 def test_backfill_keeps_every_investor(spark, odd):
     joined = loading.backfill_panel_from_exports(spark, odd)
     feed, exports = load_panel(spark, odd), loading.ingest_panel_csv(spark, odd)
