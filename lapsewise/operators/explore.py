dashboard_slice_refresh: blank rows outside the slice before finding cohorts

Symptom: the dashboard for a slice still shuffled 339 MB for a 0.06 GB feed.
Evidence: 99 MB of it brought each investor's rows together to find the cohort, all 2.6 million of them in full, though only 128,206 stay in the slice.
Fix: slicing checks tier and category first; rows that don't fit keep only investor and month, which the cohort needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 828 s, shuffle 5.39 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 671 -> 604 MB; at 6 GB of input CPU 3248 -> 3168 s, shuffle 33.28 -> 18.80 GB, spill 5.95 -> 4.30 GB, read 3.70 -> 2.24 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 1107 -> 973 MB; with hot keys, at 1 GB of input CPU 837 -> 762 s, shuffle 5.39 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -22,17 +22,21 @@ def slice_panel(
     The cohort is each investor's earliest month in the whole panel, computed
     before any filter, so slicing never shortens a history.  NULL never matches.
     With ``keep_cohort`` it stays as ``cohort_month``, for analyses of the slice.
+
+    Rows of other tiers and categories only count for the cohort, so all but their
+    investor and month is blanked before the rows of an investor are brought together.
     """
-    cohort = F.min(MONTH).over(Window.partitionBy(INVESTOR))
-    staged = panel.withColumn("_cohort", cohort)
     cond = F.lit(True)
-    if cohorts is not None:
-        cond = cond & F.col("_cohort").isin(list(cohorts))
     if city_tiers is not None:
         cond = cond & F.col("city_tier").isin(list(city_tiers))
     if categories is not None:
         cond = cond & F.col("sebi_category").isin(list(categories))
-    sliced = staged.filter(F.coalesce(cond, F.lit(False)))
+    marked = panel.withColumn("_fits", F.coalesce(cond, F.lit(False)))
+    kept = [F.col(c) if c in (INVESTOR, MONTH) else F.when(F.col("_fits"), F.col(c)).alias(c) for c in panel.columns]
+    staged = marked.select(*kept, "_fits").withColumn("_cohort", F.min(MONTH).over(Window.partitionBy(INVESTOR)))
+    sliced = staged.filter("_fits").drop("_fits")
+    if cohorts is not None:
+        sliced = sliced.filter(F.col("_cohort").isin(list(cohorts)))
     return sliced.withColumnRenamed("_cohort", "cohort_month") if keep_cohort else sliced.drop("_cohort")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lapsewise.operators import scoring
 from lapsewise.operators.checks import duplicate_month_report
 from lapsewise.operators.common import with_miss_runs
+from lapsewise.operators.explore import slice_panel
 from lapsewise.schema import EVENTS_SCHEMA, FEED_COLUMNS, FEED_SCHEMA
 from lapsewise.session import scratch_path
 from lapsewise.sources import tables
@@ -73,6 +74,20 @@ def test_merge_reads_a_batch_once(spark):
     assert tables.read_partitioned(spark, path, FEED_SCHEMA, FEED_COLUMNS).count() == 4
 
 
+def test_slice_blanks_other_rows_before_they_meet(spark):
+    """The rows are made up: some lack an investor, tier or category, one comes twice, and rows outside of the slice set the cohort."""
+    fits = {"city_tier": "Tier 1", "sebi_category": "Debt", "sip_amount": 5}
+    rows = [_delivery("A", 1, 1, city_tier="Tier 2", sebi_category="Debt"), _delivery("A", 2, 1, **fits), _delivery("A", 2, 1, **fits), _delivery("A", 3, 1, **fits | {"sebi_category": None})]
+    rows += [_delivery(None, 2, 1), _delivery(None, 3, 1, **fits), _delivery("B", 3, 1, **fits), _delivery("C", 1, 1, city_tier="Tier 1")]
+    panel = spark.createDataFrame(rows, FEED_SCHEMA)
+    sliced = slice_panel(panel, [dt.date(2024, 1, 1), dt.date(2024, 2, 1)], ["Tier 1"], ["Debt"], keep_cohort=True)
+    wanted = [(*rows[i], dt.date(2024, cohort, 1)) for i, cohort in ((1, 1), (2, 1), (5, 2))]
+    ok, difference = rows_match(sliced.collect(), wanted)
+    assert ok, difference
+    assert "Tier 1" in _plan(sliced).partition("Window")[2]
+    assert slice_panel(panel).count() == len(rows) and slice_panel(panel, city_tiers=[]).count() == 0
+
+
 def test_alert_state_is_an_aggregate(spark):
     """The events are made up: one is resent, and A's third miss in a row comes last but one."""
     event = lambda i, month, status, ingest: (i, "A", "S", dt.date(2024, month, 1), status, 1, None, dt.datetime(2024, month, 2), dt.datetime(2024, 9, ingest))
